@@ -68,16 +68,23 @@ def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFra
     event = F.col("_event")
     nonempty = ~F.col("_null") & ~F.col("_empty")
     corrupt = nonempty & (event.isNull() | event[_CORRUPT].isNotNull())
+    # Only corrupt records are checked for being one JSON object; the parser may have kept
+    # fields read before a syntax error, which must not survive.
+    unparseable = corrupt & F.json_object_keys(F.col("_text")).isNull()
+    flagged = staged.select(
+        *keep, "_null", "_empty", "_event", corrupt.alias("corrupt"), unparseable.alias("_bad")
+    )
+    readable = F.when(~F.col("_bad"), event)
     state = (
         F.when(F.col("_null"), F.lit(NULL_VALUE))
         .when(F.col("_empty"), F.lit(EMPTY_VALUE))
-        .when(corrupt & F.json_object_keys(F.col("_text")).isNull(), F.lit(UNPARSEABLE))
-        .when(corrupt, F.lit(WRONG_TYPES))
+        .when(F.col("_bad"), F.lit(UNPARSEABLE))
+        .when(F.col("corrupt"), F.lit(WRONG_TYPES))
     )
-    return staged.select(
+    return flagged.select(
         *keep,
-        *_event_fields(event),
-        corrupt.alias("corrupt"),
+        *_event_fields(readable),
+        "corrupt",
         state.alias("value_state"),
     )
 
@@ -323,28 +330,43 @@ def republished_loan_messages(records: DataFrame) -> DataFrame:
 # The latest state of each application.
 
 
+def _readable() -> Column:
+    return ~F.col("corrupt") & F.col("application_id").isNotNull()
+
+
 def readable_events(records: DataFrame) -> DataFrame:
     """Decoded records that are not corrupt and carry an application id, with their position."""
-    decoded = decode_records(records, keep=RECENCY)
-    return decoded.where(~F.col("corrupt") & F.col("application_id").isNotNull())
+    return decode_records(records, keep=RECENCY).where(_readable())
 
 
-def latest_by_recency(events: DataFrame) -> DataFrame:
+def latest_by_recency(events: DataFrame, only_if: Column | None = None) -> DataFrame:
     """Per application id, the event that is latest by (log_time, partition, offset).
 
     ``max_by`` is a partial aggregate, so each task reduces its own rows before the shuffle
-    and a hot key costs no more than one row per task.
+    and a hot key costs no more than one row per task. Rows failing ``only_if`` are ignored
+    inside the aggregate instead of by a filter in front of it: Spark would push such a
+    filter below the decoding projection and parse every message twice.
     """
     fields = [c for c in DECODED_COLUMNS if c != "application_id"] + RECENCY
+    order = F.struct(*RECENCY)
+    if only_if is not None:
+        order = F.when(only_if, order)
     latest = events.groupBy("application_id").agg(
-        F.max_by(F.struct(*fields), F.struct(*RECENCY)).alias("_latest")
+        F.max_by(F.struct(*fields), order).alias("_latest")
     )
-    return latest.select("application_id", *[F.col("_latest")[c].alias(c) for c in fields])
+    return latest.where(F.col("_latest").isNotNull()).select(
+        "application_id", *[F.col("_latest")[c].alias(c) for c in fields]
+    )
+
+
+def latest_readable(records: DataFrame) -> DataFrame:
+    """Latest readable message per application id, with its position in the topic."""
+    return latest_by_recency(decode_records(records, keep=RECENCY), _readable())
 
 
 def latest_loan_state(records: DataFrame) -> DataFrame:
     """The current state of each application: its latest readable message on the topic."""
-    return latest_by_recency(readable_events(records)).select(*LATEST_STATE_COLUMNS)
+    return latest_readable(records).select(*LATEST_STATE_COLUMNS)
 
 
 def decision_by_risk_matrix(state: DataFrame) -> DataFrame:
