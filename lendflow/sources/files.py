@@ -50,12 +50,11 @@ def read_csv(
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """CSV with a header, every column as text, picked by header name.
 
-    Empty fields stay empty strings (nothing becomes NULL), and padding is kept.
+    Padding is kept; a quoted empty field is the empty string, an unquoted one NULL.
     """
     df = (
         spark.read.option("header", "true")
         .option("escape", '"')
-        .option("nullValue", None)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("inferSchema", "false")
