@@ -6,7 +6,6 @@ current only after the write succeeded, so a failed job leaves the earlier table
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from lendflow.operators.calls import (
     validate_call_updates,
 )
 from lendflow.schemas import CALL_COLUMNS, CALL_KEY, CALLS
+from lendflow.session import shared_dir
 from lendflow.sources.files import read_csv_text, write_csv, write_parquet
 from lendflow.sources.versioned import VersionedTable
 
@@ -40,18 +40,16 @@ def load_calls(spark: SparkSession, text: DataFrame, table_root: str) -> int:
 
     Rows equal after conversion count once. A NULL call_id, a non-empty duration or time that
     does not convert, or a call_id with two different rows fails the whole load and stores
-    nothing. The keyed rows are persisted so that the check and the write share one scan and
-    one shuffle; a lost executor's blocks are recomputed from the same deterministic plan.
+    nothing. The keyed rows are checkpointed to the shared folder so that the check and the
+    write share one scan and one shuffle, and survive the loss of an executor.
     """
-    keyed = key_calls(conform_calls(text)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        problems = load_problems(keyed).first().asDict()
-        if any(problems.values()):
-            raise CallLoadError(problems)
-        table = VersionedTable(table_root)
-        version = table.commit(spark, keyed.select(*TYPED_COLUMNS), operation="load")
-    finally:
-        keyed.unpersist()
+    shared_dir(spark)
+    keyed = key_calls(conform_calls(text)).checkpoint(eager=True)
+    problems = load_problems(keyed).first().asDict()
+    if any(problems.values()):
+        raise CallLoadError(problems)
+    table = VersionedTable(table_root)
+    version = table.commit(spark, keyed.select(*TYPED_COLUMNS), operation="load")
     return table.read(spark, version).count()
 
 

@@ -375,3 +375,9 @@ SELECT customer_id, count(*) AS approved_applications, sum(amount)::BIGINT AS to
 FROM ({LATEST_LOAN_STATE_SQL})
 WHERE decision_status = 'approved' AND customer_id IS NOT NULL GROUP BY customer_id
 """
+
+PUBLISHED_EVENTS_SQL = f"""
+SELECT application_id, customer_id, region, amount, term_months, score, risk_level, documents,
+  decision_status, submitted_at
+FROM ({LATEST_LOAN_STATE_SQL})
+"""

@@ -20,6 +20,7 @@ from lendflow.operators.loans import (
     latest_by_recency,
     latest_readable,
 )
+from lendflow.schemas import FLAT_LOAN
 from lendflow.sources.files import write_parquet
 from lendflow.sources.topic import Topic, stream_topic
 from lendflow.sources.versioned import VersionedTable
@@ -34,7 +35,7 @@ def run_loan_stream(spark: SparkSession, topic: Topic, out: str, checkpoint: str
     """
     flat = flatten_loan_events(stream_topic(spark, topic))
     drain(start_parquet(flat, out, checkpoint))
-    return spark.read.parquet(out)
+    return spark.read.schema(FLAT_LOAN).parquet(out)
 
 
 def _overwrite_snapshot(out: str, batch: DataFrame, epoch_id: int) -> None:
