@@ -36,11 +36,11 @@ def _present(df: DataFrame, name: str) -> Column:
 
 
 def _positive(df: DataFrame, name: str) -> Column:
-    return F.coalesce(_measure(df, name) > 0, F.lit(False))
+    return _measure(df, name) > 0
 
 
 def _between(df: DataFrame, name: str, lo: int, hi: int) -> Column:
-    return F.coalesce(_measure(df, name).between(lo, hi), F.lit(False))
+    return _measure(df, name).between(lo, hi)
 
 
 def require_present(df: DataFrame, *names: str) -> DataFrame:
@@ -61,11 +61,15 @@ def require_between(df: DataFrame, name: str, lo: int, hi: int) -> DataFrame:
 
 
 def _checks(df: DataFrame) -> list[tuple[str, Column]]:
+    """(name, passes) per check; a NULL measure fails its check."""
     return [
         (MISSING_APPLICATION_ID, _present(df, "application_id")),
         (MISSING_CUSTOMER_ID, _present(df, "customer_id")),
-        (BAD_REQUESTED_AMOUNT, _positive(df, "requested_amount")),
-        (BAD_CREDIT_SCORE, _between(df, "credit_score", SCORE_MIN, SCORE_MAX)),
+        (BAD_REQUESTED_AMOUNT, F.coalesce(_positive(df, "requested_amount"), F.lit(False))),
+        (
+            BAD_CREDIT_SCORE,
+            F.coalesce(_between(df, "credit_score", SCORE_MIN, SCORE_MAX), F.lit(False)),
+        ),
     ]
 
 
