@@ -89,6 +89,19 @@ def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFra
     )
 
 
+def rows_where(decoded: DataFrame, condition: Column) -> DataFrame:
+    """The rows of a decoded frame for which ``condition`` is true.
+
+    A plain filter on decoded fields would be pushed below the decoding projection and parse
+    each message again for every field it reads. Here the condition becomes a zero-or-one
+    element array whose position is filtered after ``posexplode_outer``; Spark keeps that
+    filter above the generator, so each message is parsed once.
+    """
+    marker = F.array_compact(F.array(F.when(condition, F.lit(True))))
+    exploded = decoded.select("*", F.posexplode_outer(marker).alias("_keep_pos", "_keep"))
+    return exploded.where(F.col("_keep_pos").isNotNull()).drop("_keep_pos", "_keep")
+
+
 def decode_loan_messages(records: DataFrame) -> DataFrame:
     """One row per record: its position, the decoded fields and whether it is corrupt."""
     decoded = decode_records(records, keep=["topic_partition", "log_offset"])
@@ -271,7 +284,7 @@ def topic_partition_summary(records: DataFrame) -> DataFrame:
 def malformed_loan_messages(records: DataFrame) -> DataFrame:
     """Records that are NULL, empty or not read cleanly, with the reason and the raw text."""
     decoded = decode_records(records, keep=["topic_partition", "log_offset", "log_time", "value"])
-    return decoded.where(F.col("value_state").isNotNull()).select(
+    return rows_where(decoded, F.col("value_state").isNotNull()).select(
         "topic_partition",
         "log_offset",
         "log_time",
@@ -288,9 +301,9 @@ def dropped_loan_messages(records: DataFrame) -> DataFrame:
         F.when(F.col("value_state").isin(NULL_VALUE, EMPTY_VALUE, UNPARSEABLE), F.col("value_state"))
         .when(docs.isNull() | (F.size(docs) == 0), F.lit(NO_DOCUMENTS))
     )
-    return decoded.select(
+    return rows_where(decoded, reason.isNotNull()).select(
         "topic_partition", "log_offset", "log_time", reason.alias("reason"), "application_id"
-    ).where(F.col("reason").isNotNull())
+    )
 
 
 def republished_loan_messages(records: DataFrame) -> DataFrame:
@@ -336,7 +349,7 @@ def _readable() -> Column:
 
 def readable_events(records: DataFrame) -> DataFrame:
     """Decoded records that are not corrupt and carry an application id, with their position."""
-    return decode_records(records, keep=RECENCY).where(_readable())
+    return rows_where(decode_records(records, keep=RECENCY), _readable())
 
 
 def latest_by_recency(events: DataFrame, only_if: Column | None = None) -> DataFrame:

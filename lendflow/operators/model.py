@@ -47,7 +47,7 @@ def approval_features(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol="features").transform(staged)
 
 
-def approval_model(clean: DataFrame, max_iter: int = 100, reg_param: float = 1e-4) -> DataFrame:
+def approval_model(clean: DataFrame, max_iter: int = 30, reg_param: float = 1e-4) -> DataFrame:
     """Fit on approved/rejected cleaned applications and score each of them (repeats included)."""
     decided = clean.where(F.col("decision_status").isin("approved", "rejected")).withColumn(
         "label", (F.col("decision_status") == "approved").cast("double")

@@ -19,6 +19,7 @@ from lendflow.operators.loans import (
     flatten_loan_events,
     latest_by_recency,
     latest_readable,
+    rows_where,
 )
 from lendflow.schemas import FLAT_LOAN
 from lendflow.sources.files import write_parquet
@@ -96,11 +97,12 @@ def windowed_submissions(
     are dropped, and a window is emitted once the watermark passes its end. Re-published
     copies and second messages of an application within the watermark count once.
     """
-    events = decode_records(records).where(~F.col("corrupt") & F.col("application_id").isNotNull())
+    decoded = decode_records(records)
+    readable = ~F.col("corrupt") & F.col("application_id").isNotNull()
+    events = rows_where(decoded, readable & parse_instant("submitted_at").isNotNull())
     timed = events.select("application_id", parse_instant("submitted_at").alias("submitted_time"))
     return (
-        timed.where(F.col("submitted_time").isNotNull())
-        .withWatermark("submitted_time", delay)
+        timed.withWatermark("submitted_time", delay)
         .dropDuplicatesWithinWatermark(["application_id"])
         .groupBy(F.window("submitted_time", window))
         .agg(F.count(F.lit(1)).alias("submissions"))
