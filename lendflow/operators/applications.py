@@ -204,21 +204,21 @@ def report_from_stack(stacked: DataFrame, name: str) -> DataFrame:
 def duplicate_application_ids(raw: DataFrame) -> DataFrame:
     """Ids found in two or more raw rows, with their rows and distinct versions.
 
-    Rows are first collapsed per (id, whole row) with partial aggregation, so exact repeats
-    shrink before the shuffle; NULLs compare equal, as in grouping.
+    A first pass counts rows per id over the id column alone (column-pruned, map-side
+    combined). Only rows of repeated ids are then grouped by their whole row, so the wide
+    shuffle carries the few duplicates instead of the table; the semi join is broadcast when
+    the repeated ids are few, and otherwise Spark's runtime Bloom filter can prune the scan.
+    NULLs compare equal, as in grouping.
     """
-    per_version = (
-        raw.where(F.col("application_id").isNotNull())
-        .groupBy(*APPLICATION_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_rows"))
+    ids = raw.select("application_id").where(F.col("application_id").isNotNull())
+    repeated = (
+        ids.groupBy("application_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     )
-    return (
-        per_version.groupBy("application_id")
-        .agg(
-            F.sum("_rows").alias("occurrences"),
-            F.count(F.lit(1)).alias("distinct_versions"),
-        )
-        .where(F.col("occurrences") > 1)
+    rows = raw.join(repeated.select("application_id"), "application_id", "left_semi")
+    per_version = rows.groupBy(*APPLICATION_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
+    return per_version.groupBy("application_id").agg(
+        F.sum("_rows").alias("occurrences"),
+        F.count(F.lit(1)).alias("distinct_versions"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Existence and listing checks on any Hadoop filesystem, through the session's own FileSystem."""
+"""Existence, listing and marker files on any Hadoop filesystem, through the session's FileSystem."""
 
 from __future__ import annotations
 
@@ -28,3 +28,21 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
         if not name.startswith(("_", ".")):
             return True
     return False
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside ``path``; empty when it does not exist."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create (or replace) a small text file at ``path``."""
+    fs, p = _fs_path(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()

@@ -2,20 +2,23 @@
 
 Parquet has no atomic overwrite, and overwriting a path the same plan reads destroys it. A
 keyed table is therefore a folder of immutable versions, ``version-00000001`` and so on, plus
-an append-only commit log in ``_commits``. A version becomes current only when its commit row
-is appended after its files were written, so a failed or interrupted write leaves the earlier
-version current. One writer per table is assumed.
+a ``_commits`` folder with one small marker file per committed version. A version becomes
+current only when its marker is created after its files were written, so a failed or
+interrupted write leaves the earlier version current. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendflow.sources import fs
 
+_MARKER = "committed-"
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -28,14 +31,15 @@ class VersionedTable:
     def path(self, version: int) -> str:
         return f"{self.root}/version-{version:08d}"
 
+    def versions(self, spark: SparkSession) -> list[int]:
+        """Committed versions, oldest first."""
+        names = fs.child_names(spark, self._log)
+        return sorted(int(n[len(_MARKER):]) for n in names if n.startswith(_MARKER))
+
     def latest_version(self, spark: SparkSession, before: int | None = None) -> int | None:
         """The newest committed version, optionally only among versions below ``before``."""
-        if not fs.exists(spark, self._log):
-            return None
-        log = spark.read.parquet(self._log)
-        if before is not None:
-            log = log.where(F.col("version") < before)
-        return log.agg(F.max("version")).first()[0]
+        found = [v for v in self.versions(spark) if before is None or v < before]
+        return found[-1] if found else None
 
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
         version = self.latest_version(spark) if version is None else version
@@ -54,10 +58,6 @@ class VersionedTable:
             latest = self.latest_version(spark)
             version = 1 if latest is None else latest + 1
         df.write.mode("overwrite").parquet(self.path(version))
-        entry = spark.range(1).select(
-            F.lit(version).cast("long").alias("version"),
-            F.lit(operation).alias("operation"),
-            F.current_timestamp().alias("committed_at"),
-        )
-        entry.coalesce(1).write.mode("append").parquet(self._log)
+        note = {"operation": operation, "committed_at": dt.datetime.now(dt.UTC).isoformat()}
+        fs.write_marker(spark, f"{self._log}/{_MARKER}{version:08d}", json.dumps(note))
         return version

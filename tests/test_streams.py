@@ -15,7 +15,7 @@ DOC = {"type": "passport", "status": "verified"}
 
 
 def _arrive(spark, folder, values, partition, start_offset=0):
-    records(spark, values, partition=partition, start_offset=start_offset).write.parquet(folder)
+    records(spark, values, partition=partition, start_offset=start_offset).coalesce(1).write.parquet(folder)
 
 
 def _batch_values(n, prefix, decision="pending"):
