@@ -21,7 +21,8 @@ from lendflow.operators.calls import (
     validate_call_updates,
 )
 from lendflow.schemas import CALL_COLUMNS, CALL_KEY, CALLS
-from lendflow.session import shared_dir
+from lendflow.session import materialize
+from lendflow.sources.fs import remove_tree
 from lendflow.sources.files import read_csv_text, write_csv, write_parquet
 from lendflow.sources.versioned import VersionedTable
 
@@ -40,16 +41,19 @@ def load_calls(spark: SparkSession, text: DataFrame, table_root: str) -> int:
 
     Rows equal after conversion count once. A NULL call_id, a non-empty duration or time that
     does not convert, or a call_id with two different rows fails the whole load and stores
-    nothing. The keyed rows are checkpointed to the shared folder so that the check and the
-    write share one scan and one shuffle, and survive the loss of an executor.
+    nothing. The keyed rows and their problem flags are staged as Parquet in the shared
+    folder, so the check (reading two flag columns) and the write share one scan and one
+    shuffle of the export, and survive the loss of an executor.
     """
-    shared_dir(spark)
-    keyed = key_calls(conform_calls(text)).checkpoint(eager=True)
-    problems = load_problems(keyed).first().asDict()
-    if any(problems.values()):
-        raise CallLoadError(problems)
-    table = VersionedTable(table_root)
-    version = table.commit(spark, keyed.select(*TYPED_COLUMNS), operation="load")
+    keyed, staging = materialize(key_calls(conform_calls(text)), "calls-load-staging")
+    try:
+        problems = load_problems(keyed).first().asDict()
+        if any(problems.values()):
+            raise CallLoadError(problems)
+        table = VersionedTable(table_root)
+        version = table.commit(spark, keyed.select(*TYPED_COLUMNS), operation="load")
+    finally:
+        remove_tree(spark, staging)
     return table.read(spark, version).count()
 
 

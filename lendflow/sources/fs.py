@@ -46,3 +46,9 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created itself (never a path given by a caller or the data)."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
