@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from lendflow.functions.aggregates import count_where
 from lendflow.functions.text import parse_instant, utf8_text
+from lendflow.operators.nested import path_columns
 from lendflow.schemas import DECODED_COLUMNS, FLAT_LOAN_COLUMNS, LOAN_EVENT
 
 _CORRUPT = "_corrupt_record"
@@ -32,19 +33,23 @@ RECENCY = ["log_time", "topic_partition", "log_offset"]
 LATEST_STATE_COLUMNS = DECODED_COLUMNS + ["log_time"]
 
 
+# Where each decoded column sits in the nested event.
+EVENT_PATHS = {
+    "application_id": "application_id",
+    "customer_id": "customer.customer_id",
+    "region": "customer.region",
+    "amount": "loan.amount",
+    "term_months": "loan.term_months",
+    "score": "scoring.score",
+    "risk_level": "scoring.risk_level",
+    "documents": "documents",
+    "decision_status": "decision_status",
+    "submitted_at": "submitted_at",
+}
+
+
 def _event_fields(event: Column) -> list[Column]:
-    return [
-        event["application_id"].alias("application_id"),
-        event["customer"]["customer_id"].alias("customer_id"),
-        event["customer"]["region"].alias("region"),
-        event["loan"]["amount"].alias("amount"),
-        event["loan"]["term_months"].alias("term_months"),
-        event["scoring"]["score"].alias("score"),
-        event["scoring"]["risk_level"].alias("risk_level"),
-        event["documents"].alias("documents"),
-        event["decision_status"].alias("decision_status"),
-        event["submitted_at"].alias("submitted_at"),
-    ]
+    return path_columns(event, EVENT_PATHS)
 
 
 def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from lendflow.operators.calls import (
 from lendflow.schemas import CALL_COLUMNS, CALL_KEY, CALLS
 from lendflow.session import materialize
 from lendflow.sources.fs import remove_tree
-from lendflow.sources.files import read_csv_text, write_csv, write_parquet
+from lendflow.sources.files import literal_rows, read_csv_text, write_csv, write_parquet
 from lendflow.sources.versioned import VersionedTable
 
 
@@ -97,7 +97,7 @@ def upsert_literal_calls(spark: SparkSession, table_root: str, rows: list[tuple]
     table = VersionedTable(table_root)
     if not rows:
         return table.read(spark)
-    changes = spark.createDataFrame(rows, CALLS)
+    changes = literal_rows(spark, rows, CALLS)
     version = table.commit(spark, upsert(table.read(spark), changes, CALL_KEY), operation="upsert")
     return table.read(spark, version)
 

@@ -1,0 +1,20 @@
+"""Promoting struct fields and picking nested fields by path."""
+
+from __future__ import annotations
+
+from lendflow.operators.nested import expand_struct, project_paths
+
+
+def test_expand_struct_keeps_column_order(spark):
+    df = spark.createDataFrame([(1, (2, "x"), 3)], "a int, s struct<b:int,c:string>, d int")
+    assert expand_struct(df, "s").columns == ["a", "b", "c", "d"]
+    assert tuple(expand_struct(df, "s").first()) == (1, 2, "x", 3)
+
+
+def test_project_paths_renames_in_order(spark):
+    df = spark.createDataFrame(
+        [("id1", ("c1", "R"), None)], "application_id string, customer struct<customer_id:string,region:string>, loan struct<amount:int>"
+    )
+    out = project_paths(df, {"region": "customer.region", "id": "application_id", "amount": "loan.amount"})
+    assert out.columns == ["region", "id", "amount"]
+    assert tuple(out.first()) == ("R", "id1", None)
