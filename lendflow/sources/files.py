@@ -11,18 +11,23 @@ from pyspark.sql import types as T
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # CSV options under which text survives a round trip: quotes escape quotes, padding is kept,
-# NULL is an empty unquoted field and the empty string a quoted one.
+# NULL is an empty unquoted field and the empty string a quoted one ("").
 _LOSSLESS_CSV = {
     "header": "true",
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
 }
 
 
+# Readers map only an unquoted empty field to NULL. Spark would also turn any field equal to
+# its nullValue into NULL, and "" unquotes to the empty string, so nullValue is set to a
+# control character that exported text does not contain.
+_READ_NULL_VALUE = "\u0000"
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -37,6 +42,7 @@ def read_csv(
     reader = (
         spark.read.option("header", "true")
         .option("escape", '"')
+        .option("nullValue", _READ_NULL_VALUE)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("multiLine", str(multiline).lower())
     )
@@ -55,6 +61,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
     df = (
         spark.read.option("header", "true")
         .option("escape", '"')
+        .option("nullValue", _READ_NULL_VALUE)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("inferSchema", "false")
