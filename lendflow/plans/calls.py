@@ -50,7 +50,7 @@ def load_calls(spark: SparkSession, text: DataFrame, table_root: str) -> int:
         problems = load_problems(keyed).first().asDict()
         if any(problems.values()):
             raise CallLoadError(problems)
-        table = VersionedTable(table_root)
+        table = VersionedTable(table_root, CALLS)
         version = table.commit(spark, keyed.select(*TYPED_COLUMNS), operation="load")
     finally:
         remove_tree(spark, staging)
@@ -72,7 +72,7 @@ def apply_call_batches(
     replaces every column, or inserts the call. The merged table becomes a new version.
     Applying the same batches again changes nothing.
     """
-    table = VersionedTable(table_root)
+    table = VersionedTable(table_root, CALLS)
     current = table.read(spark)
     validated = validate_call_updates(updates)
     write_parquet(rejected_batches(validated), rejected_out)
@@ -94,7 +94,7 @@ def upsert_literal_calls(spark: SparkSession, table_root: str, rows: list[tuple]
     ids = [r[0] for r in rows]
     if any(i is None for i in ids) or len(set(ids)) != len(ids):
         raise LiteralRowsError("literal call rows need distinct, non-NULL call_id values")
-    table = VersionedTable(table_root)
+    table = VersionedTable(table_root, CALLS)
     if not rows:
         return table.read(spark)
     changes = literal_rows(spark, rows, CALLS)
@@ -109,6 +109,6 @@ def export_calls(spark: SparkSession, table_root: str, out: str) -> DataFrame:
     true/false; text is kept exactly (quotes, commas, padding, Unicode). NULL is an empty
     field. Returns the exported rows as text read back from the files, NULL shown as ''.
     """
-    write_csv(calls_as_text(VersionedTable(table_root).read(spark)), out)
+    write_csv(calls_as_text(VersionedTable(table_root, CALLS).read(spark)), out)
     back = read_csv_text(spark, out, CALL_COLUMNS)
     return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CALL_COLUMNS])

@@ -16,24 +16,28 @@ from pyspark.sql import functions as F
 from lendflow.operators import calls as ops
 from lendflow.plans import calls as jobs
 from lendflow.queries.tables import raw_table
-from lendflow.schemas import CALL_KEY
+from lendflow.schemas import CALL_KEY, CALLS
 from lendflow.session import scratch_dir
 from lendflow.sources.versioned import VersionedTable
 
 
 def _loaded_root(spark: SparkSession, tables_dir: str) -> str:
+    """A fresh calls table loaded from call_log; it stays empty when the load is refused."""
     root = scratch_dir(spark, "calls_table")
-    jobs.load_calls(spark, raw_table(spark, tables_dir, "call_log"), root)
+    try:
+        jobs.load_calls(spark, raw_table(spark, tables_dir, "call_log"), root)
+    except jobs.CallLoadError:
+        pass
     return root
 
 
 def _loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return VersionedTable(_loaded_root(spark, tables_dir)).read(spark)
+    return VersionedTable(_loaded_root(spark, tables_dir), CALLS).read(spark)
 
 
 def _applied_root(spark: SparkSession, tables_dir: str) -> tuple[str, DataFrame, DataFrame]:
     root = _loaded_root(spark, tables_dir)
-    table = VersionedTable(root)
+    table = VersionedTable(root, CALLS)
     before = table.read(spark)
     after = jobs.apply_call_batches(
         spark,
@@ -49,7 +53,10 @@ def _applied(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _loaded(spark, tables_dir)
+    """The loaded calls table; raises ``CallLoadError`` when the export cannot be loaded."""
+    root = scratch_dir(spark, "calls_table")
+    jobs.load_calls(spark, raw_table(spark, tables_dir, "call_log"), root)
+    return VersionedTable(root, CALLS).read(spark)
 
 
 def call_table_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,13 +145,32 @@ _TYPED = (
     f"client_response, {_DURATION} AS duration_sec, {_FLAG} AS follow_up_required"
 )
 
-LOADED_CALLS_SQL = f"SELECT DISTINCT {_TYPED} FROM call_log"
+_LOAD_CANDIDATES_SQL = f"""
+SELECT DISTINCT {_TYPED},
+  call_id IS NULL AS bad_key,
+  (coalesce(duration_sec, '') <> '' AND {_DURATION} IS NULL) AS bad_duration,
+  (coalesce(call_time, '') <> '' AND {_TIME} IS NULL) AS bad_time
+FROM call_log
+"""
+
+# The table a load stores: every converted row once, or nothing when the load is refused.
+LOADED_CALLS_SQL = f"""
+WITH c AS ({_LOAD_CANDIDATES_SQL}),
+ok AS (
+  SELECT coalesce(NOT (bool_or(bad_key) OR bool_or(bad_duration) OR bool_or(bad_time))
+                  AND count(*) = count(DISTINCT call_id), false) AS ok
+  FROM c)
+SELECT call_id, call_time, client_id, region_code, campaign_type, call_status, client_response,
+  duration_sec, follow_up_required
+FROM c WHERE (SELECT ok FROM ok)
+"""
 
 CALL_TABLE_ROW_COUNT_SQL = f"SELECT count(*) AS cnt FROM ({LOADED_CALLS_SQL})"
 
-CALL_LOAD_CONFLICTS_SQL = f"""
-SELECT count(*) AS conflicting_keys FROM (
-  SELECT call_id FROM ({LOADED_CALLS_SQL}) GROUP BY call_id HAVING count(*) > 1)
+CALL_LOAD_REFUSED_SQL = f"""
+SELECT coalesce(bool_or(bad_key) OR bool_or(bad_duration) OR bool_or(bad_time)
+  OR count(*) <> count(DISTINCT call_id), false) AS refused
+FROM ({_LOAD_CANDIDATES_SQL})
 """
 
 VALIDATED_CALL_UPDATES_SQL = f"""

@@ -14,6 +14,7 @@ import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from lendflow.sources import fs
 
@@ -22,7 +23,10 @@ _MARKER = "committed-"
 
 @dataclass(frozen=True)
 class VersionedTable:
+    """A versioned table folder; with a ``schema``, a table with no version reads as empty."""
+
     root: str
+    schema: T.StructType | None = None
 
     @property
     def _log(self) -> str:
@@ -44,6 +48,8 @@ class VersionedTable:
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
         version = self.latest_version(spark) if version is None else version
         if version is None:
+            if self.schema is not None:
+                return spark.createDataFrame([], self.schema)
             raise FileNotFoundError(f"no committed version in {self.root}")
         return spark.read.parquet(self.path(version))
 

@@ -23,8 +23,6 @@ CASES = {
     "calls_by_campaign_status": (q.calls_by_campaign_status, q.CALLS_BY_CAMPAIGN_STATUS_SQL),
     "call_responses_by_region": (q.call_responses_by_region, q.CALL_RESPONSES_BY_REGION_SQL),
 }
-# Queries that do not read the loaded calls table.
-NO_LOAD = {"validate_call_updates", "latest_call_update_per_key"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -32,10 +30,15 @@ NO_LOAD = {"validate_call_updates", "latest_call_update_per_key"}
 def test_matches_sql(spark, data_root, folder, name):
     fn, sql = CASES[name]
     tables_dir = f"{data_root}/{folder}"
-    _, ((conflicts,),) = duckdb_rows(tables_dir, q.CALL_LOAD_CONFLICTS_SQL)
-    if conflicts and name not in NO_LOAD:
+    _, ((refused,),) = duckdb_rows(tables_dir, q.CALL_LOAD_REFUSED_SQL)
+    if refused and name == "load_calls":
         # The export holds call_ids with two different rows: the load must refuse it.
         with pytest.raises(CallLoadError):
-            fn(spark, tables_dir).collect()
+            fn(spark, tables_dir)
         return
     assert_same(fn(spark, tables_dir), tables_dir, sql)
+
+
+def test_odd_export_is_refused(data_root):
+    _, ((refused,),) = duckdb_rows(f"{data_root}/odd", q.CALL_LOAD_REFUSED_SQL)
+    assert refused
