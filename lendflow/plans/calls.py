@@ -74,10 +74,14 @@ def apply_call_batches(
     """
     table = VersionedTable(table_root, CALLS)
     current = table.read(spark)
-    validated = validate_call_updates(updates)
-    write_parquet(rejected_batches(validated), rejected_out)
-    merged = upsert(current, accepted_changes(validated), CALL_KEY)
-    version = table.commit(spark, merged, operation="apply batches")
+    # The checked batches feed two outputs; staging them converts and checks each row once.
+    validated, staging = materialize(validate_call_updates(updates), "call-batches-staging")
+    try:
+        write_parquet(rejected_batches(validated), rejected_out)
+        merged = upsert(current, accepted_changes(validated), CALL_KEY)
+        version = table.commit(spark, merged, operation="apply batches")
+    finally:
+        remove_tree(spark, staging)
     return table.read(spark, version)
 
 
