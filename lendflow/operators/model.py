@@ -47,18 +47,30 @@ def approval_features(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol="features").transform(staged)
 
 
-def approval_model(clean: DataFrame, max_iter: int = 30, reg_param: float = 1e-4) -> DataFrame:
-    """Fit on approved/rejected cleaned applications and score each of them (repeats included)."""
-    decided = clean.where(F.col("decision_status").isin("approved", "rejected")).withColumn(
+def decided_applications(clean: DataFrame) -> DataFrame:
+    """Cleaned applications that were approved or rejected, with ``label`` 1.0 for approved."""
+    return clean.where(F.col("decision_status").isin("approved", "rejected")).withColumn(
         "label", (F.col("decision_status") == "approved").cast("double")
     )
-    features = approval_features(decided)
-    model = LogisticRegression(
+
+
+def fit_approval_model(features: DataFrame, max_iter: int = 30, reg_param: float = 1e-4):
+    """A logistic regression fitted on rows with ``features`` and ``label``."""
+    return LogisticRegression(
         featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param
     ).fit(features)
-    scored = model.transform(features)
-    return scored.select(
+
+
+def score_approvals(model, features: DataFrame) -> DataFrame:
+    """application_id, decision_status and the model's approval probability per row."""
+    return model.transform(features).select(
         "application_id",
         "decision_status",
         vector_to_array(F.col("probability"))[1].alias("approval_probability"),
     )
+
+
+def approval_model(clean: DataFrame, max_iter: int = 30, reg_param: float = 1e-4) -> DataFrame:
+    """Fit on approved/rejected cleaned applications and score each of them (repeats included)."""
+    features = approval_features(decided_applications(clean))
+    return score_approvals(fit_approval_model(features, max_iter, reg_param), features)

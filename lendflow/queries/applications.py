@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendflow.operators import applications as ops
-from lendflow.operators.model import approval_model as fit_and_score_approvals
+from lendflow.operators import model
 from lendflow.plans import credit
 from lendflow.queries.tables import raw_table
 from lendflow.session import scratch_dir, use_utc
@@ -103,7 +103,7 @@ def daily_application_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approval_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fit_and_score_approvals(_clean(spark, tables_dir))
+    return model.approval_model(_clean(spark, tables_dir))
 
 
 # The same results in SQL, over a view named credit_applications.

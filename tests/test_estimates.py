@@ -102,3 +102,20 @@ def test_approval_model_ranks_well(spark, data_root):
     assert scored["approval_probability"].between(0, 1).all()
     auc = _auc((scored["decision_status"] == "approved").astype(int), scored["approval_probability"])
     assert auc >= 0.8, auc
+
+
+def test_model_ranks_held_out_applications_well(spark, data_root):
+    # Fit on four fifths of the applications (chosen by a hash of the id), score the rest.
+    from pyspark.sql import functions as F
+
+    from lendflow.operators import model
+
+    clean = applications.clean_applications(spark, f"{data_root}/sf0.01")
+    features = model.approval_features(model.decided_applications(clean)).withColumn(
+        "_held_out", F.pmod(F.xxhash64("application_id"), F.lit(5)) == 0
+    )
+    fitted = model.fit_approval_model(features.where(~F.col("_held_out")))
+    scored = model.score_approvals(fitted, features.where(F.col("_held_out"))).toPandas()
+    assert len(scored) > 1000
+    auc = _auc((scored["decision_status"] == "approved").astype(int), scored["approval_probability"])
+    assert auc >= 0.8, auc
