@@ -48,10 +48,25 @@ EVENT_PATHS = {
 }
 
 
+# Text fields of the event. Spark's parser hands an object or array found in a text field
+# back as its JSON text; for the event schema that is a wrong type.
+TEXT_FIELDS = ["application_id", "customer_id", "region", "risk_level", "decision_status", "submitted_at"]
+
+
 def _event_fields(event: Column) -> list[Column]:
     return path_columns(event, EVENT_PATHS)
 
 
+def _nested_in_text(name: str) -> Column:
+    """True when the text field ``name`` holds a JSON object or array rather than a scalar.
+
+    ``_variant`` is the record parsed as a variant, present only for records whose text
+    fields start with ``{`` or ``[``, so well-formed records pay nothing for this check.
+    """
+    kind = F.schema_of_variant(F.variant_get(F.col("_variant"), "$." + EVENT_PATHS[name], "variant"))
+    return F.coalesce(kind.rlike("^(OBJECT|ARRAY)"), F.lit(False))
+
+
 def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse each record's value into the event fields, keeping the ``keep`` record columns.
 
@@ -77,21 +92,39 @@ def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFra
     # fields read before a syntax error, which must not survive.
     unparseable = corrupt & F.json_object_keys(F.col("_text")).isNull()
     flagged = staged.select(
-        *keep, "_null", "_empty", "_event", corrupt.alias("corrupt"), unparseable.alias("_bad")
+        *keep, "_null", "_empty", "_text", "_event", corrupt.alias("_corrupt"), unparseable.alias("_bad")
     )
-    readable = F.when(~F.col("_bad"), event)
+    fields = flagged.select(
+        *keep, "_null", "_empty", "_text", "_corrupt", "_bad",
+        *_event_fields(F.when(~F.col("_bad"), event)),
+    )
+    suspect = F.lit(False)
+    for name in TEXT_FIELDS:
+        suspect = suspect | F.coalesce(
+            F.col(name).startswith("{") | F.col(name).startswith("["), F.lit(False)
+        )
+    with_variant = fields.select("*", F.when(suspect, F.try_parse_json("_text")).alias("_variant"))
+    nested = {name: _nested_in_text(name) for name in TEXT_FIELDS}
+    checked = with_variant.select(
+        "*", *[flag.alias(f"_nested_{name}") for name, flag in nested.items()]
+    )
+    any_nested = F.lit(False)
+    for name in TEXT_FIELDS:
+        any_nested = any_nested | F.col(f"_nested_{name}")
+    corrupt_all = F.col("_corrupt") | any_nested
     state = (
         F.when(F.col("_null"), F.lit(NULL_VALUE))
         .when(F.col("_empty"), F.lit(EMPTY_VALUE))
         .when(F.col("_bad"), F.lit(UNPARSEABLE))
-        .when(F.col("corrupt"), F.lit(WRONG_TYPES))
-    )
-    return flagged.select(
-        *keep,
-        *_event_fields(readable),
-        "corrupt",
-        state.alias("value_state"),
+        .when(corrupt_all, F.lit(WRONG_TYPES))
     )
+    out = []
+    for name in EVENT_PATHS:
+        if name in nested:
+            out.append(F.when(~F.col(f"_nested_{name}"), F.col(name)).alias(name))
+        else:
+            out.append(F.col(name))
+    return checked.select(*keep, *out, corrupt_all.alias("corrupt"), state.alias("value_state"))
 
 
 def rows_where(decoded: DataFrame, condition: Column) -> DataFrame:

@@ -168,12 +168,20 @@ def _text(path: str, parent: str | None = None) -> str:
     guard = f" AND json_type(j, '{parent}') = 'OBJECT'" if parent else ""
     return (
         f"CASE WHEN is_obj{guard} AND json_type(j, '{path}') IN "
-        f"('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN json_extract_string(j, '{path}') "
-        f"WHEN is_obj{guard} AND json_type(j, '{path}') IN ('OBJECT', 'ARRAY') "
-        f"THEN json_extract(j, '{path}')::VARCHAR END"
+        f"('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN json_extract_string(j, '{path}') END"
     )
 
 
+def _text_ok(path: str) -> str:
+    return f"coalesce(json_type(j, '{path}'), 'NULL') NOT IN ('OBJECT', 'ARRAY')"
+
+
+_TEXT_PATHS = [
+    "$.application_id", "$.customer.customer_id", "$.customer.region", "$.scoring.risk_level",
+    "$.decision_status", "$.submitted_at",
+]
+
+
 def _int_ok(path: str) -> str:
     return (
         f"(json_type(j, '{path}') IN ('BIGINT', 'UBIGINT') AND "
@@ -232,6 +240,7 @@ SELECT topic_partition, log_offset, log_time,
      AND (json_type(j, '$.loan') IS DISTINCT FROM 'OBJECT'
           OR ({_int_field_ok('$.loan.amount')} AND {_int_field_ok('$.loan.term_months')}))
      AND (json_type(j, '$.scoring') IS DISTINCT FROM 'OBJECT' OR {_int_field_ok('$.scoring.score')})
+     AND {' AND '.join(_text_ok(p) for p in _TEXT_PATHS)}
      AND {_DOCS_OK})) AS corrupt,
   value, value IS NULL AS null_value, (value IS NOT NULL AND octet_length(value) = 0) AS empty_value,
   (t IS NOT NULL AND NOT is_obj) AS unparseable

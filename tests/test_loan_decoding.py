@@ -75,6 +75,17 @@ def test_wrong_typed_int_is_null_and_marks_corrupt(spark):
 def test_number_in_text_field_keeps_its_text(spark):
     d = _decoded(spark, event(8, [DOC]))
     assert d.application_id == "8" and not d.corrupt
+    d = _decoded(spark, event("{not an object}", [DOC], decision_status=True))
+    assert d.application_id == "{not an object}" and d.decision_status == "true" and not d.corrupt
+
+
+def test_object_or_array_in_text_field_is_a_wrong_type(spark):
+    value = event({"id": 1}, [DOC], customer={"customer_id": "c", "region": ["RG"]})
+    d = _decoded(spark, value)
+    assert d.corrupt and d.application_id is None and d.region is None and d.customer_id == "c"
+    assert _flat_count(spark, value) == 1
+    reasons = [r.reason for r in ops.malformed_loan_messages(records(spark, [value])).collect()]
+    assert reasons == ["wrong_types"]
 
 
 def test_unknown_and_wrong_case_keys(spark):
