@@ -57,14 +57,47 @@ def _event_fields(event: Column) -> list[Column]:
     return path_columns(event, EVENT_PATHS)
 
 
+def _looks_nested(text: Column) -> Column:
+    return text.startswith("{") | text.startswith("[")
+
+
+def _is_nested(variant: Column, path: str) -> Column:
+    kind = F.schema_of_variant(F.variant_get(variant, path, "variant"))
+    return F.coalesce(kind.rlike("^(OBJECT|ARRAY)"), F.lit(False))
+
+
+def _document_kinds() -> Column:
+    """Per document element of a suspect record: whether its type or status is nested."""
+    elements = F.try_variant_get(F.col("_variant"), "$.documents", "array<variant>")
+    return F.transform(
+        elements,
+        lambda e: F.struct(_is_nested(e, "$.type").alias("t"), _is_nested(e, "$.status").alias("s")),
+    )
+
+
+def _documents_without_nested_text() -> Column:
+    docs = F.col("documents")
+    fixed = F.zip_with(
+        docs,
+        _document_kinds(),
+        lambda d, k: F.when(d.isNotNull(), F.struct(
+            F.when(~k["t"], d["type"]).alias("type"), F.when(~k["s"], d["status"]).alias("status")
+        )),
+    )
+    return F.when(F.col("_variant").isNull() | docs.isNull(), docs).otherwise(fixed)
+
+
+def _nested_in_documents() -> Column:
+    return F.coalesce(F.exists(_document_kinds(), lambda k: k["t"] | k["s"]), F.lit(False))
+
+
 def _nested_in_text(name: str) -> Column:
     """True when the text field ``name`` holds a JSON object or array rather than a scalar.
 
     ``_variant`` is the record parsed as a variant, present only for records whose text
     fields start with ``{`` or ``[``, so well-formed records pay nothing for this check.
     """
-    kind = F.schema_of_variant(F.variant_get(F.col("_variant"), "$." + EVENT_PATHS[name], "variant"))
-    return F.coalesce(kind.rlike("^(OBJECT|ARRAY)"), F.lit(False))
+    return _is_nested(F.col("_variant"), "$." + EVENT_PATHS[name])
 
 
 def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -100,15 +133,23 @@ def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFra
     )
     suspect = F.lit(False)
     for name in TEXT_FIELDS:
-        suspect = suspect | F.coalesce(
-            F.col(name).startswith("{") | F.col(name).startswith("["), F.lit(False)
-        )
+        suspect = suspect | F.coalesce(_looks_nested(F.col(name)), F.lit(False))
+    # Element texts joined with a separator: one regular expression instead of a lambda.
+    element_texts = F.array_join(
+        F.concat(F.col("documents")["type"], F.col("documents")["status"]), "\u0001"
+    )
+    suspect = suspect | F.coalesce(
+        F.regexp_like(element_texts, F.lit("(^|\u0001)[\\[{]")), F.lit(False)
+    )
     with_variant = fields.select("*", F.when(suspect, F.try_parse_json("_text")).alias("_variant"))
     nested = {name: _nested_in_text(name) for name in TEXT_FIELDS}
     checked = with_variant.select(
-        "*", *[flag.alias(f"_nested_{name}") for name, flag in nested.items()]
+        *[c for c in with_variant.columns if c != "documents"],
+        _documents_without_nested_text().alias("documents"),
+        _nested_in_documents().alias("_nested_documents"),
+        *[flag.alias(f"_nested_{name}") for name, flag in nested.items()],
     )
-    any_nested = F.lit(False)
+    any_nested = F.col("_nested_documents")
     for name in TEXT_FIELDS:
         any_nested = any_nested | F.col(f"_nested_{name}")
     corrupt_all = F.col("_corrupt") | any_nested

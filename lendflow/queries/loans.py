@@ -210,6 +210,11 @@ _DOCS_OK = (
     "lambda x: x NOT IN ('OBJECT', 'NULL'))) = 0))"
 )
 
+_DOC_TEXT_OK = (
+    "coalesce(len(list_filter(json_extract(j, '$.documents[*]'), lambda e: "
+    "json_type(e, '$.type') IN ('OBJECT', 'ARRAY') OR json_type(e, '$.status') IN ('OBJECT', 'ARRAY'))), 0) = 0"
+)
+
 DECODED_LOAN_MESSAGES_SQL = f"""
 WITH rec AS (
   SELECT topic_partition, log_offset, log_time, value,
@@ -228,10 +233,10 @@ SELECT topic_partition, log_offset, log_time,
   {_text('$.scoring.risk_level', '$.scoring')} AS risk_level,
   CASE WHEN is_obj AND json_type(j, '$.documents') = 'ARRAY' AND {_DOCS_OK} THEN
     list_transform(json_extract(j, '$.documents[*]'), lambda d: CASE WHEN json_type(d) = 'OBJECT' THEN
-      struct_pack(type := CASE WHEN json_type(d, '$.type') IN ('OBJECT', 'ARRAY')
-                               THEN json_extract(d, '$.type')::VARCHAR ELSE json_extract_string(d, '$.type') END,
-                  status := CASE WHEN json_type(d, '$.status') IN ('OBJECT', 'ARRAY')
-                               THEN json_extract(d, '$.status')::VARCHAR ELSE json_extract_string(d, '$.status') END)
+      struct_pack(type := CASE WHEN json_type(d, '$.type') NOT IN ('OBJECT', 'ARRAY')
+                               THEN json_extract_string(d, '$.type') END,
+                  status := CASE WHEN json_type(d, '$.status') NOT IN ('OBJECT', 'ARRAY')
+                               THEN json_extract_string(d, '$.status') END)
     END) END AS documents,
   {_text('$.decision_status')} AS decision_status,
   {_text('$.submitted_at')} AS submitted_at,
@@ -241,6 +246,7 @@ SELECT topic_partition, log_offset, log_time,
           OR ({_int_field_ok('$.loan.amount')} AND {_int_field_ok('$.loan.term_months')}))
      AND (json_type(j, '$.scoring') IS DISTINCT FROM 'OBJECT' OR {_int_field_ok('$.scoring.score')})
      AND {' AND '.join(_text_ok(p) for p in _TEXT_PATHS)}
+     AND {_DOC_TEXT_OK}
      AND {_DOCS_OK})) AS corrupt,
   value, value IS NULL AS null_value, (value IS NOT NULL AND octet_length(value) = 0) AS empty_value,
   (t IS NOT NULL AND NOT is_obj) AS unparseable

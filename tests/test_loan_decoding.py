@@ -86,6 +86,12 @@ def test_object_or_array_in_text_field_is_a_wrong_type(spark):
     assert _flat_count(spark, value) == 1
     reasons = [r.reason for r in ops.malformed_loan_messages(records(spark, [value])).collect()]
     assert reasons == ["wrong_types"]
+    value = event("a", [{"type": {"k": 1}, "status": "verified"}, None, DOC])
+    d = _decoded(spark, value)
+    assert d.corrupt and d.application_id == "a"
+    assert [None if x is None else tuple(x) for x in d.documents] == [
+        (None, "verified"), None, ("passport", "verified")
+    ]
 
 
 def test_unknown_and_wrong_case_keys(spark):
