@@ -280,37 +280,46 @@ def requested_amount_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataF
 def application_totals_rollup(clean: DataFrame) -> DataFrame:
     """Totals per (region, product), per region and overall, labelled by ``grouping_level``.
 
-    The rollup supplies the first two levels; the overall row is summed from the region rows
-    by a global aggregate, so it exists even for empty input.
+    One grouping-sets aggregation computes all three levels in a single scan. A one-row guard
+    with no amounts joins the input so that the overall row exists even for empty input; it
+    is not counted, and the region-level groups it alone would create (count 0) are dropped.
     """
-    rolled = (
-        clean.groupingSets([["region_code", "product_type"], ["region_code"]], "region_code", "product_type")
+    rows = clean.select(
+        "region_code", "product_type", "requested_amount", "approved_amount",
+        F.lit(False).alias("_guard"),
+    )
+    guard = clean.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("region_code"),
+        F.lit(None).cast("string").alias("product_type"),
+        F.lit(None).cast(rows.schema["requested_amount"].dataType).alias("requested_amount"),
+        F.lit(None).cast(rows.schema["approved_amount"].dataType).alias("approved_amount"),
+        F.lit(True).alias("_guard"),
+    )
+    agg = (
+        rows.unionByName(guard)
+        .groupingSets(
+            [["region_code", "product_type"], ["region_code"], []], "region_code", "product_type"
+        )
         .agg(
-            F.count(F.lit(1)).alias("applications_count"),
-            F.sum("requested_amount").alias("total_requested_amount"),
-            F.sum("approved_amount").alias("total_approved_amount"),
+            F.count_if(~F.col("_guard")).alias("applications_count"),
+            F.sum("requested_amount").cast("long").alias("total_requested_amount"),
+            F.sum("approved_amount").cast("long").alias("total_approved_amount"),
             F.grouping_id("region_code", "product_type").alias("_set"),
         )
-        .select(
-            F.when(F.col("_set") == 0, F.lit("region_product")).otherwise(F.lit("region")).alias(
-                "grouping_level"
-            ),
-            "region_code",
-            "product_type",
-            "applications_count",
-            "total_requested_amount",
-            "total_approved_amount",
-        )
     )
-    overall = rolled.where(F.col("grouping_level") == "region").agg(
-        F.lit("all").alias("grouping_level"),
-        F.lit(None).cast("string").alias("region_code"),
-        F.lit(None).cast("string").alias("product_type"),
-        F.coalesce(F.sum("applications_count"), F.lit(0)).cast("long").alias("applications_count"),
-        F.sum("total_requested_amount").cast("long").alias("total_requested_amount"),
-        F.sum("total_approved_amount").cast("long").alias("total_approved_amount"),
+    level = (
+        F.when(F.col("_set") == 0, F.lit("region_product"))
+        .when(F.col("_set") == 1, F.lit("region"))
+        .otherwise(F.lit("all"))
+    )
+    return agg.where((F.col("applications_count") > 0) | (F.col("_set") == 3)).select(
+        level.alias("grouping_level"),
+        "region_code",
+        "product_type",
+        "applications_count",
+        "total_requested_amount",
+        "total_approved_amount",
     )
-    return rolled.unionByName(overall)
 
 
 def score_band_decisions(clean: DataFrame, width: int = 50) -> DataFrame:
