@@ -45,6 +45,12 @@ def test_four_reports_share_one_shuffle(spark, data_root):
     assert "Expand" in plan
 
 
+def test_rollup_reads_the_input_once(spark, data_root):
+    plan = _plan(applications.application_totals_rollup(spark, f"{data_root}/sf0.001"))
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [
