@@ -50,7 +50,14 @@ EVENT_PATHS = {
 
 # Text fields of the event. Spark's parser hands an object or array found in a text field
 # back as its JSON text; for the event schema that is a wrong type.
-TEXT_FIELDS = ["application_id", "customer_id", "region", "risk_level", "decision_status", "submitted_at"]
+TEXT_FIELDS = [
+    "application_id",
+    "customer_id",
+    "region",
+    "risk_level",
+    "decision_status",
+    "submitted_at",
+]
 
 
 def _event_fields(event: Column) -> list[Column]:
@@ -80,9 +87,13 @@ def _documents_without_nested_text() -> Column:
     fixed = F.zip_with(
         docs,
         _document_kinds(),
-        lambda d, k: F.when(d.isNotNull(), F.struct(
-            F.when(~k["t"], d["type"]).alias("type"), F.when(~k["s"], d["status"]).alias("status")
-        )),
+        lambda d, k: F.when(
+            d.isNotNull(),
+            F.struct(
+                F.when(~k["t"], d["type"]).alias("type"),
+                F.when(~k["s"], d["status"]).alias("status"),
+            ),
+        ),
     )
     return F.when(F.col("_variant").isNull() | docs.isNull(), docs).otherwise(fixed)
 
@@ -106,7 +117,8 @@ def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFra
     Adds ``corrupt`` (a non-empty value that is not one JSON object, or has a wrong-typed
     field anywhere) and ``value_state``: null_value, empty_value, unparseable, wrong_types or
     NULL for a clean record. A wrong-typed field is NULL; a number or boolean read into a text
-    field keeps its text. Works on batch and streaming frames alike.
+    field keeps its text, while an object or array there is a wrong type. Works on batch and
+    streaming frames alike.
     """
     keep = list(keep or [])
     value = F.col("value")
@@ -125,7 +137,8 @@ def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFra
     # fields read before a syntax error, which must not survive.
     unparseable = corrupt & F.json_object_keys(F.col("_text")).isNull()
     flagged = staged.select(
-        *keep, "_null", "_empty", "_text", "_event", corrupt.alias("_corrupt"), unparseable.alias("_bad")
+        *keep, "_null", "_empty", "_text", "_event",
+        corrupt.alias("_corrupt"), unparseable.alias("_bad"),
     )
     fields = flagged.select(
         *keep, "_null", "_empty", "_text", "_corrupt", "_bad",
