@@ -61,6 +61,19 @@ def run_streaming_loans_by_region(
     return spark.read.parquet(out)
 
 
+def merge_latest(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The stored latest states with ``updates`` applied, each key keeping its later record.
+
+    Only stored rows of keys in ``updates`` are ranked again; the others pass through an anti
+    join, which adaptive execution broadcasts when a micro-batch is small, so the stored table
+    is not shuffled.
+    """
+    keys = updates.select("application_id")
+    touched = stored.join(keys, "application_id", "left_semi")
+    untouched = stored.join(keys, "application_id", "left_anti")
+    return untouched.unionByName(latest_by_recency(touched.unionByName(updates)))
+
+
 def _upsert_latest(table: VersionedTable, batch: DataFrame, epoch_id: int) -> None:
     spark = batch.sparkSession
     version = epoch_id + 1
@@ -68,7 +81,7 @@ def _upsert_latest(table: VersionedTable, batch: DataFrame, epoch_id: int) -> No
     previous = table.latest_version(spark, before=version)
     if previous is not None:
         stored = table.read(spark, previous).select(*updates.columns)
-        updates = latest_by_recency(stored.unionByName(updates))
+        updates = merge_latest(stored, updates)
     table.commit(spark, updates, version=version, operation="stream upsert")
 
 
@@ -78,8 +91,8 @@ def run_loan_state_stream(
     """Maintain the latest state per application id from the topic stream.
 
     Each micro-batch keeps, per application, its latest readable record and merges it into the
-    stored table, replacing a row only when the record is later by (log_time, partition,
-    offset). Batch ``n`` becomes version ``n + 1`` of ``table_root``, built from the newest
+    stored table (``merge_latest``), replacing a row only when the record is later by
+    (log_time, partition, offset). Batch ``n`` becomes version ``n + 1`` of ``table_root``, built from the newest
     version before it, so a batch replayed after a failure rewrites the same version and
     nothing is lost or applied twice. Returns the current table.
     """

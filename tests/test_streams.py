@@ -84,3 +84,20 @@ def test_watermark_drops_submissions_older_than_the_delay(spark, workdir):
     got = {(r.window_start.day, r.window_start.hour): r.submissions for r in windows}
     assert got[(7, 10)] == 1  # the late record was dropped by the watermark
     assert got[(8, 12)] == 1
+
+
+def test_merge_keeps_the_later_record_for_each_key(spark):
+    early = records(spark, [event("a", [DOC], decision_status="pending"),
+                            event("b", [DOC], decision_status="pending")])
+    late = records(spark, [event("a", [DOC], decision_status="approved")], start_offset=50,
+                   start=early.first().log_time.replace(hour=12))
+    stored = ops.latest_loan_state(late.unionByName(early.where("log_offset = 1")))
+    # A record of "a" logged before the stored one must not replace it; "c" is new.
+    updates = ops.latest_readable(
+        early.where("log_offset = 0").unionByName(records(spark, [event("c", [DOC])], start_offset=9))
+    )
+    stored_full = ops.latest_readable(late.unionByName(early.where("log_offset = 1")))
+    merged = streams.merge_latest(stored_full.select(*updates.columns), updates)
+    got = {r.application_id: r.decision_status for r in merged.collect()}
+    assert got == {"a": "approved", "b": "pending", "c": "approved"}
+    assert stored.count() == 2
