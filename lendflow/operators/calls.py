@@ -85,6 +85,11 @@ def key_calls(typed: DataFrame) -> DataFrame:
     )
 
 
+def row_count(df: DataFrame) -> DataFrame:
+    """One row with ``cnt``, the number of rows (0 for an empty table), to verify a load."""
+    return df.agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def load_problems(keyed: DataFrame) -> DataFrame:
     """One row of counts: NULL keys, bad durations, bad times and conflicting keys."""
     return keyed.agg(

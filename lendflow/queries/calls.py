@@ -60,7 +60,7 @@ def load_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def call_table_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _loaded(spark, tables_dir).agg(F.count(F.lit(1)).alias("cnt"))
+    return ops.row_count(_loaded(spark, tables_dir))
 
 
 def validate_call_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
