@@ -32,3 +32,10 @@ def test_matches_sql(spark, data_root, folder, name):
     fn, sql = CASES[name]
     tables_dir = f"{data_root}/{folder}"
     assert_same(fn(spark, tables_dir), tables_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_csv_round_trip_keeps_types(spark, data_root, folder):
+    tables_dir = f"{data_root}/{folder}"
+    raw = spark.read.parquet(f"{tables_dir}/credit_applications.parquet")
+    assert q.applications_csv_roundtrip(spark, tables_dir).dtypes == raw.dtypes
