@@ -402,12 +402,12 @@ def republished_loan_messages(records: DataFrame) -> DataFrame:
     """Values published more than once, byte for byte, with copy counts and times.
 
     Values can be kilobytes long and nearly all are unique, so grouping them directly would
-    shuffle the whole topic. A first pass groups a 256-bit digest per record; only records
-    whose digest repeats are then grouped by the exact bytes, which also keeps the result
-    exact should two values ever share a digest.
+    shuffle the whole topic. A first pass groups an 8-byte hash per record; only records whose
+    hash repeats are then grouped by the exact bytes, which keeps the result exact when two
+    different values share a hash.
     """
     present = records.where(F.col("value").isNotNull() & (F.length("value") > 0)).select(
-        "value", "log_time", F.sha2(F.col("value"), 256).alias("_digest")
+        "value", "log_time", F.xxhash64("value").alias("_digest")
     )
     repeated = (
         present.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
