@@ -1,4 +1,4 @@
-"""Small topic records and tables built inside the tests."""
+"""Small topic records and tables built inside the tests; every event here is made up."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ BASE_TIME = dt.datetime(2026, 5, 1, 8, 0, 0)
 
 
 def event(app: str, docs=None, **overrides) -> dict:
-    """A well-formed loan event; ``docs`` is the documents list (omitted when None)."""
+    """A made-up, well-formed loan event; ``docs`` is the documents list (omitted when None)."""
     e = {
         "application_id": app,
         "customer": {"customer_id": "cust_1", "region": "RG-NORTH"},
