@@ -25,7 +25,7 @@ from lendflow.schemas import FLAT_LOAN
 from lendflow.sources.files import write_parquet
 from lendflow.sources.topic import Topic, stream_topic
 from lendflow.sources.versioned import VersionedTable
-from lendflow.streaming.sinks import drain, start_batches, start_parquet
+from lendflow.streaming.sinks import drain, start_batches, start_parquet, state_partitions
 
 
 def run_loan_stream(spark: SparkSession, topic: Topic, out: str, checkpoint: str) -> DataFrame:
@@ -44,20 +44,26 @@ def _overwrite_snapshot(out: str, batch: DataFrame, epoch_id: int) -> None:
 
 
 def run_streaming_loans_by_region(
-    spark: SparkSession, topic: Topic, out: str, checkpoint: str
+    spark: SparkSession, topic: Topic, out: str, checkpoint: str, partitions: int | None = 8
 ) -> DataFrame:
     """Keep per-region counts of flat rows with an application id, from the topic stream.
 
     The running counts live in the query's checkpointed state; after each micro-batch the
     full current counts (a handful of rows) replace the snapshot at ``out``. A restart
-    resumes from the state, so no record is counted twice.
+    resumes from the state, so no record is counted twice. The state holds one row per
+    region, so a few state partitions suffice whatever the data volume (records are
+    counted map-side before the shuffle).
     """
     counts = (
         flatten_loan_events(stream_topic(spark, topic))
         .groupBy("region")
         .agg(F.count("application_id").alias("applications_count"))
     )
-    drain(start_batches(counts, partial(_overwrite_snapshot, out), checkpoint, output_mode="complete"))
+    with state_partitions(spark, partitions):
+        query = start_batches(
+            counts, partial(_overwrite_snapshot, out), checkpoint, output_mode="complete"
+        )
+    drain(query)
     return spark.read.parquet(out)
 
 
@@ -134,9 +140,16 @@ def run_windowed_submissions(
     checkpoint: str,
     delay: str = "6 hours",
     max_files_per_trigger: int | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Append finished hourly submission windows to the Parquet folder ``out``."""
+    """Append finished hourly submission windows to the Parquet folder ``out``.
+
+    ``partitions`` sizes the state (per-application de-duplication and per-hour counts) on
+    the first start; by default the session's shuffle partition count is used.
+    """
     stream = stream_topic(spark, topic, max_files_per_trigger=max_files_per_trigger)
-    drain(start_parquet(windowed_submissions(stream, delay), out, checkpoint))
+    with state_partitions(spark, partitions):
+        query = start_parquet(windowed_submissions(stream, delay), out, checkpoint)
+    drain(query)
     return spark.read.parquet(out)
 
