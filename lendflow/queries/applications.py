@@ -252,3 +252,6 @@ SELECT CAST(event_time AS DATE) AS day, count(*) AS applications_count,
   count(DISTINCT customer_id) AS distinct_customers
 FROM ({CLEAN_APPLICATIONS_SQL}) GROUP BY 1
 """
+
+# A lossless CSV round trip gives back the raw table itself.
+APPLICATIONS_CSV_ROUNDTRIP_SQL = "SELECT * FROM credit_applications"
