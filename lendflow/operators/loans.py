@@ -469,6 +469,37 @@ def latest_readable(records: DataFrame) -> DataFrame:
     return latest_by_recency(decode_records(records, keep=RECENCY), _readable())
 
 
+def loan_decision_latency(records: DataFrame) -> DataFrame:
+    """Per current decision, applications and hours from their first to their latest message.
+
+    Per application (readable messages only): the decision of its latest message, its number
+    of messages and the hours between its first and latest log_time. Then per decision: the
+    applications, their messages, and the mean and largest of those hours. The per-application
+    step is a partial aggregation, and the readable condition sits inside the aggregates so
+    each message is parsed once.
+    """
+    decoded = decode_records(records, keep=RECENCY)
+    readable = _readable()
+    per_app = decoded.groupBy("application_id").agg(
+        F.max_by(F.col("decision_status"), F.when(readable, F.struct(*RECENCY))).alias("_decision"),
+        F.min(F.when(readable, F.col("log_time"))).alias("_first"),
+        F.max(F.when(readable, F.col("log_time"))).alias("_last"),
+        count_where(readable).alias("_messages"),
+    )
+    hours = (F.unix_micros("_last") - F.unix_micros("_first")) / F.lit(3_600_000_000.0)
+    return (
+        per_app.where(F.col("_messages") > 0)
+        .select(F.col("_decision").alias("decision_status"), "_messages", hours.alias("_hours"))
+        .groupBy("decision_status")
+        .agg(
+            F.count(F.lit(1)).alias("applications"),
+            F.sum("_messages").alias("messages"),
+            F.avg("_hours").alias("avg_hours_to_latest"),
+            F.max("_hours").alias("max_hours_to_latest"),
+        )
+    )
+
+
 def latest_loan_state(records: DataFrame) -> DataFrame:
     """The current state of each application: its latest readable message on the topic."""
     return latest_readable(records).select(*LATEST_STATE_COLUMNS)

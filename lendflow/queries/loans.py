@@ -124,6 +124,10 @@ def loan_amount_quantiles_by_risk(spark: SparkSession, tables_dir: str) -> DataF
     return ops.loan_amount_quantiles_by_risk(_state(spark, tables_dir))
 
 
+def loan_decision_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.loan_decision_latency(_records(spark, tables_dir))
+
+
 def loan_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     out = scratch_dir(spark, "loan_batch")
@@ -396,3 +400,17 @@ SELECT application_id, customer_id, region, amount, term_months, score, risk_lev
   decision_status, submitted_at
 FROM ({LATEST_LOAN_STATE_SQL})
 """
+
+LOAN_DECISION_LATENCY_SQL = f"""
+WITH readable AS (
+  SELECT * FROM ({DECODED_LOAN_MESSAGES_SQL}) WHERE NOT corrupt AND application_id IS NOT NULL),
+per_app AS (
+  SELECT application_id,
+    arg_max_null(decision_status, (log_time, topic_partition, log_offset)) AS decision_status,
+    count(*) AS messages,
+    (epoch_us(max(log_time)) - epoch_us(min(log_time))) / 3600000000.0 AS hours
+  FROM readable GROUP BY application_id)
+SELECT decision_status, count(*) AS applications, sum(messages)::BIGINT AS messages,
+  avg(hours) AS avg_hours_to_latest, max(hours) AS max_hours_to_latest
+FROM per_app GROUP BY decision_status
+"""
