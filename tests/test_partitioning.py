@@ -11,6 +11,7 @@ from tests.compare import multiset
 
 OPERATORS = {
     "latest_loan_state": ("loan_messages", loan_ops.latest_loan_state),
+    "loan_decision_latency": ("loan_messages", loan_ops.loan_decision_latency),
     "flatten_loan_events": ("loan_messages", loan_ops.flatten_loan_events),
     "republished_loan_messages": ("loan_messages", loan_ops.republished_loan_messages),
     "dashboard_metrics": ("loan_messages", lambda r: loan_ops.dashboard_metrics(loan_ops.flatten_loan_events(r))),
