@@ -11,7 +11,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.llm import decontamination, near_duplicates, quality_rules, secret_scan, sentence_pieces
+from lendflow.llm import (
+    article_text,
+    decontamination,
+    near_duplicates,
+    personal_data,
+    quality_rules,
+    secret_scan,
+    sentence_pieces,
+    token_counts,
+    url_filter,
+)
+from lendflow.llm.url_filter import UrlRule
+
+#: Sites and sections whose URLs are decided without the classifier.
+URL_RULES = (
+    UrlRule("allow", "org"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+#: Longest document, in tokens, that fits a training sequence.
+CONTEXT_TOKENS = 1024
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -99,3 +121,43 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"sha2({base}, 256) base_sha256",
         f"{spans_text('secrets')} spans",
     )
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL.
+
+    The classifier is trained on the pages' own URLs, labelled by words in their host names.
+    """
+    pages = table(spark, tables_dir, "pages").select("page_id", "url")
+    model = url_filter.fit_url_model(url_filter.seed_labels(pages))
+    return url_filter.judge_urls(pages, model, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page with its length in characters."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    text = F.col("article_text")
+    return article_text.extract_articles(pages).select(
+        "page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars")
+    )
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UTF-8 bytes and tokens of every document, and whether it exceeds a training sequence."""
+    counted = token_counts.count_tokens(texts(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))
+    over = F.col("n_tokens") > CONTEXT_TOKENS
+    return counted.select("doc_id", "n_bytes", "n_tokens", over.alias("over_limit"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = personal_data.find_personal_data(texts(spark, tables_dir))
+    kinds = personal_data.BASE_KINDS
+    count = "cast(size(filter(spans, s -> s.kind = '{}')) as long) n_{}"
+    base = spans_text("spans", f"s.kind in {kinds}")
+    return found.selectExpr(
+        "doc_id",
+        *(count.format(kind, kind) for kind in kinds),
+        f"sha2({base}, 256) base_sha256",
+        f"{spans_text('spans')} spans",
+    )
