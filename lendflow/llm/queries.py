@@ -17,6 +17,7 @@ from lendflow.llm import (
     near_duplicates,
     personal_data,
     quality_rules,
+    repeated_text,
     secret_scan,
     sentence_pieces,
     token_counts,
@@ -161,3 +162,9 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"sha2({base}, 256) base_sha256",
         f"{spans_text('spans')} spans",
     )
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once strings of 400 bytes that repeat anywhere are removed."""
+    left = repeated_text.remove_repeated_text(texts(spark, tables_dir), window=400)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
