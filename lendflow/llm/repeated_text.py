@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -82,11 +82,17 @@ def phrases(hasher: WindowHasher, data: bytes, places, window: int, core: int) -
     return numbers[owner], own_start, counts, cores.view(np.int64), whole.view(np.int64)
 
 
+@cache
+def shared_hasher(capacity: int) -> WindowHasher:
+    """One hasher for all tasks of a Python worker; its tables take a moment to fill."""
+    return WindowHasher(capacity)
+
+
 def parse(texts: DataFrame, window: int, core: int) -> DataFrame:
     """The phrases (columns ``PHRASES``) of ``text_key, base, text``; starts count from the base."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WindowHasher(3 * SEGMENT + window)
+        hasher = shared_hasher(3 * SEGMENT + window)
         for batch in batches:
             keys, bases = batch.column("text_key"), batch.column("base").to_numpy()
             contents = batch.column("text").to_pylist()
@@ -119,18 +125,20 @@ def repeated_phrases(texts: DataFrame, window: int) -> DataFrame:
         core = round(share * window)
         parsed = parse(texts, window, core)
         cores = parsed.groupBy("core_hash").count().where("count > 1").select("core_hash")
-        known, _ = materialize(parsed.join(cores, "core_hash", "left_semi"), "phrases")
-        wholes = known.groupBy("core_hash", "phrase_hash").agg(
-            F.count("*").alias("copies"),
-            F.min(F.struct("text_key", "base", "start", "windows")).alias("example"),
-        )
+        known = parsed.join(cores, "core_hash", "left_semi")
+        if core == window:  # every phrase is a window, and its core is all of it
+            found.append(known.selectExpr("text_key", "base + start AS start", "windows"))
+            break
+        known, _ = materialize(known, "phrases")
+        example = F.min(F.struct("text_key", "base", "start", "windows")).alias("example")
+        wholes = known.groupBy("core_hash", "phrase_hash").agg(F.count("*").alias("copies"), example)
+        variants = wholes.groupBy("core_hash").agg(F.count("*").alias("variants"))
+        wholes, _ = materialize(wholes.join(variants, "core_hash"), "wholes")
         again = wholes.where("copies > 1").select("core_hash", "phrase_hash")
         same = known.join(again, ["core_hash", "phrase_hash"], "left_semi")
         found.append(same.selectExpr("text_key", "base + start AS start", "windows"))
-        if core < window:
-            mixed = wholes.groupBy("core_hash").count().where("count > 1").select("core_hash")
-            examples = wholes.join(mixed, "core_hash", "left_semi").select("example.*")
-            texts, _ = materialize(cut_out(texts, examples, window), "pieces")
+        examples = wholes.where("variants > 1").select("example.*")
+        texts, _ = materialize(cut_out(texts, examples, window), "pieces")
     return reduce(DataFrame.unionByName, found)
 
 
