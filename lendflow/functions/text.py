@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 INSTANT_PATTERN = "y-M-d'T'H:m:s'Z'"
 # The same text with every field zero-padded, as exports are written.
 INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
-_INSTANT_SHAPE = r"^[0-9]{1,9}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}Z$"
+# Years of more digits are beyond what a timestamp holds.
+_INSTANT_SHAPE = r"^[0-9]{1,5}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}Z$"
 # A whole number with an optional sign; white space around it is allowed.
 _WHOLE_NUMBER = r"(?U)^\s*([+-]?[0-9]+)\s*$"
 # A flag is true only when, stripped of white space and lower-cased, it reads "true".

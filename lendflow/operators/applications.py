@@ -205,9 +205,9 @@ def duplicate_application_ids(raw: DataFrame) -> DataFrame:
     """Ids found in two or more raw rows, with their rows and distinct versions.
 
     A first pass counts rows per id over the id column alone (column-pruned, map-side
-    combined). Only rows of repeated ids are then grouped by their whole row, so the wide
-    shuffle carries the few duplicates instead of the table; the semi join is broadcast when
-    the repeated ids are few, and otherwise Spark's runtime Bloom filter can prune the scan.
+    combined). Only rows of repeated ids are then grouped by their whole row. While the repeated
+    ids are few enough to broadcast, the wide shuffle carries just the duplicates; beyond that
+    the semi join shuffles every row.
     NULLs compare equal, as in grouping.
     """
     ids = raw.select("application_id").where(F.col("application_id").isNotNull())

@@ -7,7 +7,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,8 +17,18 @@ from lendflow.operators.nested import path_columns
 from lendflow.schemas import DECODED_COLUMNS, FLAT_LOAN_COLUMNS, LOAN_EVENT
 
 _CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(LOAN_EVENT.fields + [T.StructField(_CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# A value is parsed as the only element of an array: text that holds more or less than one JSON
+# object then gives another number of elements, or none.
+_WRAPPER = "_loan_event_"
+_PARSE_SCHEMA = T.StructType(
+    [T.StructField(_WRAPPER, T.ArrayType(LOAN_EVENT)), T.StructField(_CORRUPT, T.StringType())]
+)
+_PARSE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 # Why a record is quarantined or yields no flat row.
 NULL_VALUE = "null_value"
@@ -68,6 +78,11 @@ def _looks_nested(text: Column) -> Column:
     return text.startswith("{") | text.startswith("[")
 
 
+def _seems_nested(text: Column) -> Column:
+    """For records that repeat a key, which cannot be read as a variant: judged by the text."""
+    return F.coalesce(_looks_nested(text), F.lit(False))
+
+
 def _is_nested(variant: Column, path: str) -> Column:
     kind = F.schema_of_variant(F.variant_get(variant, path, "variant"))
     return F.coalesce(kind.rlike("^(OBJECT|ARRAY)"), F.lit(False))
@@ -76,10 +91,15 @@ def _is_nested(variant: Column, path: str) -> Column:
 def _document_kinds() -> Column:
     """Per document element of a suspect record: whether its type or status is nested."""
     elements = F.try_variant_get(F.col("_variant"), "$.documents", "array<variant>")
-    return F.transform(
+    known = F.transform(
         elements,
         lambda e: F.struct(_is_nested(e, "$.type").alias("t"), _is_nested(e, "$.status").alias("s")),
     )
+    guessed = F.transform(
+        F.col("documents"),
+        lambda d: F.struct(_seems_nested(d["type"]).alias("t"), _seems_nested(d["status"]).alias("s")),
+    )
+    return F.when(F.col("_variant").isNotNull(), known).otherwise(guessed)
 
 
 def _documents_without_nested_text() -> Column:
@@ -95,7 +115,7 @@ def _documents_without_nested_text() -> Column:
             ),
         ),
     )
-    return F.when(F.col("_variant").isNull() | docs.isNull(), docs).otherwise(fixed)
+    return F.when(_nested_in_documents(), fixed).otherwise(docs)
 
 
 def _nested_in_documents() -> Column:
@@ -108,7 +128,8 @@ def _nested_in_text(name: str) -> Column:
     ``_variant`` is the record parsed as a variant, present only for records whose text
     fields start with ``{`` or ``[``, so well-formed records pay nothing for this check.
     """
-    return _is_nested(F.col("_variant"), "$." + EVENT_PATHS[name])
+    known = _is_nested(F.col("_variant"), "$." + EVENT_PATHS[name])
+    return F.when(F.col("_variant").isNotNull(), known).otherwise(_seems_nested(F.col(name)))
 
 
 def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -123,19 +144,20 @@ def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFra
     keep = list(keep or [])
     value = F.col("value")
     text = value.cast("string")
+    wrapped = F.concat(F.lit(f'{{"{_WRAPPER}":['), text, F.lit("]}"))
     staged = records.select(
         *keep,
         value.isNull().alias("_null"),
         (F.length(value) == 0).alias("_empty"),
-        F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_event"),
+        F.from_json(wrapped, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_event"),
         text.alias("_text"),
     )
-    event = F.col("_event")
+    parsed = F.col("_event")
+    event = F.get(parsed[_WRAPPER], F.lit(0))
     nonempty = ~F.col("_null") & ~F.col("_empty")
-    corrupt = nonempty & (event.isNull() | event[_CORRUPT].isNotNull())
-    # Only corrupt records are checked for being one JSON object; the parser may have kept
-    # fields read before a syntax error, which must not survive.
-    unparseable = corrupt & F.json_object_keys(F.col("_text")).isNull()
+    one_object = F.coalesce((F.size(parsed[_WRAPPER]) == 1) & event.isNotNull(), F.lit(False))
+    unparseable = nonempty & ~one_object
+    corrupt = unparseable | (nonempty & parsed[_CORRUPT].isNotNull())
     flagged = staged.select(
         *keep, "_null", "_empty", "_text", "_event",
         corrupt.alias("_corrupt"), unparseable.alias("_bad"),
@@ -404,7 +426,8 @@ def republished_loan_messages(records: DataFrame) -> DataFrame:
     Values can be kilobytes long and nearly all are unique, so grouping them directly would
     shuffle the whole topic. A first pass groups an 8-byte hash per record; only records whose
     hash repeats are then grouped by the exact bytes, which keeps the result exact when two
-    different values share a hash.
+    different values share a hash. The join back to the records avoids shuffling whole values
+    only while the repeated hashes are few enough to broadcast; beyond that it shuffles them.
     """
     present = records.where(F.col("value").isNotNull() & (F.length("value") > 0)).select(
         "value", "log_time", F.xxhash64("value").alias("_digest")
@@ -469,6 +492,32 @@ def latest_readable(records: DataFrame) -> DataFrame:
     return latest_by_recency(decode_records(records, keep=RECENCY), _readable())
 
 
+def loan_state_changes(records: DataFrame) -> DataFrame:
+    """Per application, each change of its decision with the time of the record that brought it.
+
+    Readable messages of an application follow each other by recency; a message whose decision
+    equals the one before (NULL equals NULL) is no change, and neither is the first. Changes are
+    numbered from 1 within the application.
+    """
+    decoded = rows_where(decode_records(records, keep=RECENCY), _readable())
+    history = Window.partitionBy("application_id").orderBy(*RECENCY)
+    steps = decoded.select(
+        "application_id",
+        F.lag("decision_status").over(history).alias("from_decision"),
+        F.col("decision_status").alias("to_decision"),
+        F.row_number().over(history).alias("_message"),
+        *RECENCY,
+    )
+    changed = steps.where((F.col("_message") > 1) & ~F.col("from_decision").eqNullSafe(F.col("to_decision")))
+    return changed.select(
+        "application_id",
+        F.row_number().over(history).alias("change_no"),
+        "from_decision",
+        "to_decision",
+        "log_time",
+    )
+
+
 def loan_decision_latency(records: DataFrame) -> DataFrame:
     """Per current decision, applications and hours from their first to their latest message.
 

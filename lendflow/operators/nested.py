@@ -1,19 +1,10 @@
-"""Reshaping nested columns: promoting struct fields and picking fields by path."""
+"""Picking fields of nested columns by path."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-
-def expand_struct(df: DataFrame, name: str) -> DataFrame:
-    """Replace the struct column ``name`` by its fields, keeping the other columns in place."""
-    cols = []
-    for c in df.columns:
-        cols.append(F.col(f"`{c}`.*") if c == name else F.col(f"`{c}`"))
-    return df.select(*cols)
+from pyspark.sql import Column
 
 
 def path_columns(base: Column, mapping: Mapping[str, str]) -> list[Column]:
@@ -25,15 +16,3 @@ def path_columns(base: Column, mapping: Mapping[str, str]) -> list[Column]:
             c = c[part]
         cols.append(c.alias(name))
     return cols
-
-
-def project_paths(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Select nested fields by dotted path and rename them, in ``mapping``'s order."""
-    cols = []
-    for name, path in mapping.items():
-        head, *rest = path.split(".")
-        c = F.col(f"`{head}`")
-        for part in rest:
-            c = c[part]
-        cols.append(c.alias(name))
-    return df.select(*cols)

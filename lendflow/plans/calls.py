@@ -57,9 +57,15 @@ def load_calls(spark: SparkSession, text: DataFrame, table_root: str) -> int:
     return table.read(spark, version).count()
 
 
-def load_calls_csv(spark: SparkSession, src: str, table_root: str) -> int:
-    """Load a calls CSV export (header, every column text) into the keyed calls table."""
-    return load_calls(spark, read_csv_text(spark, src, CALL_COLUMNS), table_root)
+def load_calls_csv(
+    spark: SparkSession, src: str, table_root: str, multiline: bool = False
+) -> int:
+    """Load a calls CSV export (header, every column text) into the keyed calls table.
+
+    Exports written by ``export_calls`` may hold line breaks within fields: read them with
+    ``multiline``. It stays off for others, since such files cannot be split.
+    """
+    return load_calls(spark, read_csv_text(spark, src, CALL_COLUMNS, multiline), table_root)
 
 
 def apply_call_batches(
@@ -114,5 +120,5 @@ def export_calls(spark: SparkSession, table_root: str, out: str) -> DataFrame:
     field. Returns the exported rows as text read back from the files, NULL shown as ''.
     """
     write_csv(calls_as_text(VersionedTable(table_root, CALLS).read(spark)), out)
-    back = read_csv_text(spark, out, CALL_COLUMNS)
+    back = read_csv_text(spark, out, CALL_COLUMNS, multiline=True)
     return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CALL_COLUMNS])

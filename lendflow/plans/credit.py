@@ -93,5 +93,5 @@ def export_applications_csv(raw: DataFrame, out: str) -> DataFrame:
     timestamps with microseconds and an offset, so inference gives back the same values.
     """
     write_csv(raw, out)
-    back = read_csv(raw.sparkSession, out)
+    back = read_csv(raw.sparkSession, out, multiline=True)
     return back.select(*raw.columns)

@@ -9,6 +9,7 @@ same results in SQL (DuckDB dialect) over views named ``call_log`` and ``call_up
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +21,16 @@ from lendflow.schemas import CALL_KEY, CALLS
 from lendflow.session import scratch_dir
 from lendflow.sources.versioned import VersionedTable
 
+LOG = logging.getLogger(__name__)
+
 
 def _loaded_root(spark: SparkSession, tables_dir: str) -> str:
     """A fresh calls table loaded from call_log; it stays empty when the load is refused."""
     root = scratch_dir(spark, "calls_table")
     try:
         jobs.load_calls(spark, raw_table(spark, tables_dir, "call_log"), root)
-    except jobs.CallLoadError:
-        pass
+    except jobs.CallLoadError as refused:
+        LOG.warning("the calls table stays empty: %s", refused)
     return root
 
 

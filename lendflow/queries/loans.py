@@ -124,6 +124,10 @@ def loan_amount_quantiles_by_risk(spark: SparkSession, tables_dir: str) -> DataF
     return ops.loan_amount_quantiles_by_risk(_state(spark, tables_dir))
 
 
+def loan_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.loan_state_changes(_records(spark, tables_dir))
+
+
 def loan_decision_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.loan_decision_latency(_records(spark, tables_dir))
 

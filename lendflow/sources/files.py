@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,10 +54,13 @@ def read_csv(
     return reader.csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_csv_text(
+    spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = False
+) -> DataFrame:
     """CSV with a header, every column as text, picked by header name.
 
     Padding is kept; a quoted empty field is the empty string, an unquoted one NULL.
+    ``multiline`` as in ``read_csv``.
     """
     df = (
         spark.read.option("header", "true")
@@ -65,6 +69,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("inferSchema", "false")
+        .option("multiLine", str(multiline).lower())
         .csv(path)
     )
     missing = [c for c in columns if c not in df.columns]
@@ -73,11 +78,6 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
     return df.select(*columns)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table snapshot."""
-    return spark.read.parquet(path)
-
-
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write Parquet, replacing earlier output at ``path``."""
     df.write.mode("overwrite").parquet(path)
@@ -92,10 +92,13 @@ def write_csv(df: DataFrame, path: str, timestamp_format: str | None = None) ->
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: T.StructType) -> DataFrame:
-    """A small table of typed literal rows, e.g. hand-written corrections."""
-    return spark.createDataFrame(list(rows), schema)
+    """A small table of typed literal rows, e.g. hand-written corrections.
+
+    Times without a zone are UTC, whatever zone the driver runs in.
+    """
 
+    def in_utc(value: object) -> object:
+        naive = isinstance(value, dt.datetime) and value.tzinfo is None
+        return value.replace(tzinfo=dt.UTC) if naive else value
 
-def id_range(spark: SparkSession, n: int) -> DataFrame:
-    """Dense ids 0..n-1 in a column ``id``, generated on the executors."""
-    return spark.range(n)
+    return spark.createDataFrame([tuple(map(in_utc, row)) for row in rows], schema)

@@ -22,10 +22,17 @@ from lendflow.operators.loans import (
     rows_where,
 )
 from lendflow.schemas import FLAT_LOAN
+from lendflow.sources import fs
 from lendflow.sources.files import write_parquet
 from lendflow.sources.topic import Topic, stream_topic
 from lendflow.sources.versioned import VersionedTable
-from lendflow.streaming.sinks import drain, start_batches, start_parquet, state_partitions
+from lendflow.streaming.sinks import (
+    drain,
+    refuse_new_checkpoint,
+    start_batches,
+    start_parquet,
+    state_partitions,
+)
 
 
 def run_loan_stream(spark: SparkSession, topic: Topic, out: str, checkpoint: str) -> DataFrame:
@@ -67,28 +74,24 @@ def run_streaming_loans_by_region(
     return spark.read.parquet(out)
 
 
-def merge_latest(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stored latest states with ``updates`` applied, each key keeping its later record.
+def _write_updates(updates_dir: str, written: list[str], batch: DataFrame, epoch_id: int) -> None:
+    path = f"{updates_dir}/batch-{epoch_id:08d}"
+    write_parquet(latest_readable(batch), path)
+    written.append(path)
 
-    Only stored rows of keys in ``updates`` are ranked again; the others pass through an anti
-    join, which adaptive execution broadcasts when a micro-batch is small, so the stored table
-    is not shuffled.
-    """
-    keys = updates.select("application_id")
-    touched = stored.join(keys, "application_id", "left_semi")
-    untouched = stored.join(keys, "application_id", "left_anti")
-    return untouched.unionByName(latest_by_recency(touched.unionByName(updates)))
 
+def merge_updates(spark: SparkSession, table: VersionedTable, updates_dir: str) -> None:
+    """Make a new version of the table from its current one and all updates waiting beside it.
 
-def _upsert_latest(table: VersionedTable, batch: DataFrame, epoch_id: int) -> None:
-    spark = batch.sparkSession
-    version = epoch_id + 1
-    updates = latest_readable(batch)
-    previous = table.latest_version(spark, before=version)
-    if previous is not None:
-        stored = table.read(spark, previous).select(*updates.columns)
-        updates = merge_latest(stored, updates)
-    table.commit(spark, updates, version=version, operation="stream upsert")
+    Each application keeps its latest record, so updates may come in any order or twice.
+    """
+    waiting = [f"{updates_dir}/{name}" for name in fs.child_names(spark, updates_dir)]
+    if not waiting:
+        return
+    states = spark.read.parquet(*waiting)
+    if table.latest_version(spark) is not None:
+        states = states.unionByName(table.read(spark).select(*states.columns))
+    table.commit(spark, latest_by_recency(states), operation="stream upsert")
 
 
 def run_loan_state_stream(
@@ -96,14 +99,23 @@ def run_loan_state_stream(
 ) -> DataFrame:
     """Maintain the latest state per application id from the topic stream.
 
-    Each micro-batch keeps, per application, its latest readable record and merges it into the
-    stored table (``merge_latest``), replacing a row only when the record is later by
-    (log_time, partition, offset). Batch ``n`` becomes version ``n + 1`` of ``table_root``, built from the newest
-    version before it, so a batch replayed after a failure rewrites the same version and
-    nothing is lost or applied twice. Returns the current table.
+    Each micro-batch writes only its own latest record per application, in a folder named by the
+    batch, so a replayed batch replaces its earlier output. At the end of the run all of them are
+    merged into the table at once, and the run removes the folders it wrote. Folders that a run
+    left behind when it failed are merged by the next one. A new checkpoint on a used table is
+    refused. Returns the current table.
     """
-    table = VersionedTable(table_root)
-    drain(start_batches(stream_topic(spark, topic), partial(_upsert_latest, table), checkpoint))
+    table, updates_dir = VersionedTable(table_root), f"{table_root}/updates"
+    refuse_new_checkpoint(spark, table_root, checkpoint)
+    written: list[str] = []
+    drain(
+        start_batches(
+            stream_topic(spark, topic), partial(_write_updates, updates_dir, written), checkpoint
+        )
+    )
+    merge_updates(spark, table, updates_dir)
+    for path in written:
+        fs.remove_tree(spark, path)
     return table.read(spark).select(*LATEST_STATE_COLUMNS)
 
 

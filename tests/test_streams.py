@@ -6,10 +6,11 @@ import pytest
 
 from lendflow.operators import loans as ops
 from lendflow.sources.topic import FileTopic
+from lendflow.sources.versioned import VersionedTable
 from lendflow.streaming import loans as streams
 from lendflow.streaming.sinks import CheckpointMismatch
 from tests.compare import multiset
-from tests.helpers import event, records
+from tests.helpers import BASE_TIME, event, records
 
 DOC = {"type": "passport", "status": "verified"}
 
@@ -86,18 +87,24 @@ def test_watermark_drops_submissions_older_than_the_delay(spark, workdir):
     assert got[(8, 12)] == 1
 
 
-def test_merge_keeps_the_later_record_for_each_key(spark):
-    early = records(spark, [event("a", [DOC], decision_status="pending"),
-                            event("b", [DOC], decision_status="pending")])
-    late = records(spark, [event("a", [DOC], decision_status="approved")], start_offset=50,
-                   start=early.first().log_time.replace(hour=12))
-    stored = ops.latest_loan_state(late.unionByName(early.where("log_offset = 1")))
-    # A record of "a" logged before the stored one must not replace it; "c" is new.
-    updates = ops.latest_readable(
-        early.where("log_offset = 0").unionByName(records(spark, [event("c", [DOC])], start_offset=9))
+def test_state_stream_refuses_a_new_checkpoint_on_a_used_table(spark, workdir):
+    topic = FileTopic(f"{workdir}/topic/*")
+    _arrive(spark, f"{workdir}/topic/a1", _batch_values(3, "a"), 0)
+    streams.run_loan_state_stream(spark, topic, f"{workdir}/state", f"{workdir}/ck")
+    with pytest.raises(CheckpointMismatch):
+        streams.run_loan_state_stream(spark, topic, f"{workdir}/state", f"{workdir}/ck2")
+
+
+def test_merge_takes_updates_in_any_order_and_twice(spark, workdir):
+    table, updates = VersionedTable(f"{workdir}/state"), f"{workdir}/state/updates"
+    early = ops.latest_readable(records(spark, [event("a", [DOC], decision_status="pending")]))
+    late = ops.latest_readable(
+        records(spark, [event("a", [DOC]), event("b", [DOC])], start_offset=5,
+                start=BASE_TIME.replace(hour=12))
     )
-    stored_full = ops.latest_readable(late.unionByName(early.where("log_offset = 1")))
-    merged = streams.merge_latest(stored_full.select(*updates.columns), updates)
-    got = {r.application_id: r.decision_status for r in merged.collect()}
-    assert got == {"a": "approved", "b": "pending", "c": "approved"}
-    assert stored.count() == 2
+    late.write.parquet(f"{updates}/batch-00000000")
+    streams.merge_updates(spark, table, updates)
+    early.write.parquet(f"{updates}/batch-00000001")
+    streams.merge_updates(spark, table, updates)
+    got = {r.application_id: r.decision_status for r in table.read(spark).collect()}
+    assert got == {"a": "approved", "b": "approved"}
