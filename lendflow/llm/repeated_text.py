@@ -176,7 +176,8 @@ def remove_repeated_text(
     places = (
         repeated_phrases(rows.where(F.length("text") >= window), window)
         .groupBy("text_key")
-        .agg(F.collect_list(F.struct("start", "windows")).alias("places"))
+        # Copies of a text find the same places; a set keeps them from piling up.
+        .agg(F.collect_set(F.struct("start", "windows")).alias("places"))
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
