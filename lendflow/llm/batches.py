@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_BATCH_BYTES = "16m"
+MAX_BATCH_BYTES = "8m"
 _BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 

@@ -24,6 +24,9 @@ PRE_TOKEN = regex.compile(
     r"| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
+#: Encodings are far larger than the pre-tokens they belong to; only these many exist at a time.
+ENCODED_AT_ONCE = 4096
+
 
 class TokenCounter:
     """Counts the tokens of texts with a byte-level BPE tokenizer, given as its JSON file's text."""
@@ -40,8 +43,11 @@ class TokenCounter:
         self.special = [token["content"] for token in settings["added_tokens"]]
 
     def lengths(self, texts: list[str]) -> list[int]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [len(encoding) for encoding in encoded]
+        found: list[int] = []
+        for start in range(0, len(texts), ENCODED_AT_ONCE):
+            part = texts[start : start + ENCODED_AT_ONCE]
+            found += map(len, self.tokenizer.encode_batch_fast(part, add_special_tokens=False))
+        return found
 
     def count(self, texts: list[str]) -> np.ndarray:
         """The number of tokens of every text."""
