@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendflow.functions.aggregates import count_where
@@ -300,3 +300,48 @@ def call_responses_by_region(calls: DataFrame) -> DataFrame:
         count_where(response.isNull() | ~response.isin(*CLIENT_RESPONSES)).alias("other_response"),
         F.count(F.lit(1)).alias("total"),
     )
+
+
+def follow_up_outcomes(calls: DataFrame) -> DataFrame:
+    """Each call that needed a follow-up with the client's next answered call, if there is one.
+
+    The next answered call is looked for within the client's day first, and then among the first
+    ones of later days, so a client with a large share of all calls is spread over many tasks.
+    Of calls at the same moment the smaller id counts.
+    """
+    answered = F.when(
+        F.col("call_status") == "answered", F.struct("call_time", "call_id", "client_response")
+    )
+    moments = (
+        calls.where(F.col("client_id").isNotNull() & F.col("call_time").isNotNull())
+        .groupBy("client_id", F.to_date("call_time").alias("day"), "call_time")
+        .agg(F.min(answered).alias("answered"))
+    )
+    days = moments.groupBy("client_id", "day").agg(F.min("answered").alias("answered"))
+    days = days.select("client_id", "day", _next_in_time(["client_id"], "day").alias("later_day"))
+    moments = moments.withColumn("same_day", _next_in_time(["client_id", "day"], "call_time"))
+    following = moments.join(days, ["client_id", "day"]).select(
+        "client_id", "call_time", F.coalesce("same_day", "later_day").alias("next")
+    )
+    waited = F.unix_micros("next.call_time") - F.unix_micros("call_time")
+    return (
+        calls.where("follow_up_required")
+        .join(following, ["client_id", "call_time"], "left")
+        .select(
+            "call_id",
+            "client_id",
+            "campaign_type",
+            "call_time",
+            F.col("next.call_id").alias("next_call_id"),
+            F.col("next.call_time").alias("next_call_time"),
+            F.col("next.client_response").alias("next_response"),
+            (waited / 3_600_000_000).alias("waited_hours"),
+        )
+    )
+
+
+def _next_in_time(keys: list[str], order: str) -> Column:
+    """The nearest value of ``answered`` that comes strictly later in ``order``."""
+    backwards = Window.partitionBy(*keys).orderBy(F.col(order).desc())
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    return F.last("answered", ignorenulls=True).over(later)

@@ -12,6 +12,7 @@ from lendflow.operators.loans import (
     flatten_loan_events,
     preview,
 )
+from lendflow.schemas import FLAT_LOAN_COLUMNS
 from lendflow.session import shared_dir
 from lendflow.sources.files import write_csv, write_parquet
 from lendflow.sources.topic import Topic, read_topic, write_topic
@@ -32,6 +33,38 @@ def run_loan_batch(
     return written
 
 
+def reconcile_flat_loans(batch: DataFrame, stream: DataFrame, differences_out: str) -> DataFrame:
+    """Compare two flat loan tables row by row and count the differences per region.
+
+    Rows match copy by copy over all columns, NULL equal to NULL. Rows that one table holds more
+    often are written to ``differences_out``, marked ``missing`` (from the stream's table) or
+    ``extra``, with the number of ``copies``. Only that comparison shuffles whole rows.
+    """
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    tables = batch.select(*FLAT_LOAN_COLUMNS, one.alias("batch_rows"), none.alias("stream_rows")).unionByName(
+        stream.select(*FLAT_LOAN_COLUMNS, none.alias("batch_rows"), one.alias("stream_rows"))
+    )
+    surplus = F.sum(F.col("batch_rows") - F.col("stream_rows"))
+    different = tables.groupBy(*FLAT_LOAN_COLUMNS).agg(surplus.alias("surplus")).where("surplus <> 0")
+    marked = different.select(
+        *FLAT_LOAN_COLUMNS,
+        F.when(F.col("surplus") > 0, "missing").otherwise("extra").alias("difference"),
+        F.abs("surplus").alias("copies"),
+    )
+    write_parquet(marked, differences_out)
+    differences = batch.sparkSession.read.parquet(differences_out)
+    counted = tables.select("region", "batch_rows", "stream_rows", none.alias("missing_rows"), none.alias("extra_rows"))
+    differing = differences.select(
+        "region",
+        none.alias("batch_rows"),
+        none.alias("stream_rows"),
+        F.when(F.col("difference") == "missing", F.col("copies")).otherwise(0).alias("missing_rows"),
+        F.when(F.col("difference") == "extra", F.col("copies")).otherwise(0).alias("extra_rows"),
+    )
+    counts = ("batch_rows", "stream_rows", "missing_rows", "extra_rows")
+    return counted.unionByName(differing).groupBy("region").agg(*(F.sum(c).alias(c) for c in counts))
+
+
 def write_dashboard_metrics(flat: DataFrame, out: str) -> DataFrame:
     """Compute the five dashboard metrics in one pass and write each to ``out/<metric>``.
 

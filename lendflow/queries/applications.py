@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendflow.operators import applications as ops
-from lendflow.operators import model
+from lendflow.operators import model, risk
 from lendflow.plans import credit
 from lendflow.queries.tables import raw_table
 from lendflow.session import scratch_dir, use_utc
@@ -102,6 +102,14 @@ def daily_application_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.daily_application_volume(_clean(spark, tables_dir))
 
 
+def application_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.application_bursts(_clean(spark, tables_dir))
+
+
+def manual_review_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.manual_review_peers(_clean(spark, tables_dir))
+
+
 def approval_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.approval_model(_clean(spark, tables_dir))
 
@@ -255,3 +263,33 @@ FROM ({CLEAN_APPLICATIONS_SQL}) GROUP BY 1
 
 # A lossless CSV round trip gives back the raw table itself.
 APPLICATIONS_CSV_ROUNDTRIP_SQL = "SELECT * FROM credit_applications"
+
+APPLICATION_BURSTS_SQL = f"""
+WITH filed AS (SELECT DISTINCT * FROM ({CLEAN_APPLICATIONS_SQL})),
+marked AS (
+  SELECT *, coalesce(event_time > lag(event_time) OVER (PARTITION BY customer_id ORDER BY event_time)
+    + INTERVAL 1 HOUR, true)::INT AS begins
+  FROM filed),
+numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY customer_id ORDER BY event_time) AS burst FROM marked)
+SELECT customer_id, min(event_time) AS burst_start, max(event_time) AS burst_end,
+  count(DISTINCT application_id) AS applications, count(DISTINCT product_type) AS products,
+  sum(requested_amount)::BIGINT AS total_requested_amount
+FROM numbered GROUP BY customer_id, burst HAVING count(DISTINCT application_id) >= 2
+"""
+
+MANUAL_REVIEW_PEERS_SQL = f"""
+WITH clean AS ({CLEAN_APPLICATIONS_SQL}),
+reviewed AS (SELECT row_number() OVER () AS n, * FROM clean WHERE decision_status = 'manual_review'),
+decided AS (SELECT * FROM clean WHERE decision_status IN ('approved', 'rejected'))
+SELECT r.application_id, r.product_type, r.credit_score, r.requested_amount,
+  count(d.application_id) AS peers,
+  count(*) FILTER (WHERE d.decision_status = 'approved') AS approved_peers,
+  count(*) FILTER (WHERE d.decision_status = 'approved') / nullif(count(d.application_id), 0)
+    AS approval_share
+FROM reviewed r LEFT JOIN decided d
+  ON d.product_type = r.product_type AND abs(d.credit_score - r.credit_score) <= 10
+  AND 2 * d.requested_amount::BIGINT >= r.requested_amount
+  AND d.requested_amount <= 2 * r.requested_amount::BIGINT
+GROUP BY r.n, r.application_id, r.product_type, r.credit_score, r.requested_amount
+"""

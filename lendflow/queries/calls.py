@@ -127,6 +127,10 @@ def calls_by_campaign_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.calls_by_campaign_status(_loaded(spark, tables_dir))
 
 
+def follow_up_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.follow_up_outcomes(_applied(spark, tables_dir))
+
+
 def call_responses_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.call_responses_by_region(_loaded(spark, tables_dir))
 
@@ -304,3 +308,14 @@ SELECT region_code,
   count(*) AS total
 FROM ({LOADED_CALLS_SQL}) GROUP BY region_code
 """
+
+FOLLOW_UP_OUTCOMES_SQL = f"""
+WITH calls AS ({APPLY_CALL_BATCHES_SQL})
+SELECT c.call_id, c.client_id, c.campaign_type, c.call_time,
+  n.call_id AS next_call_id, n.call_time AS next_call_time, n.client_response AS next_response,
+  (epoch_us(n.call_time) - epoch_us(c.call_time)) / 3600000000 AS waited_hours
+FROM calls c LEFT JOIN calls n
+  ON n.client_id = c.client_id AND n.call_status = 'answered' AND n.call_time > c.call_time
+WHERE c.follow_up_required
+QUALIFY row_number() OVER (PARTITION BY c.call_id ORDER BY n.call_time, n.call_id) = 1
+"""

@@ -144,6 +144,15 @@ def loan_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.run_loan_stream(spark, loan_topic(tables_dir), f"{run}/flat", f"{run}/checkpoint")
 
 
+def loan_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Differences between the flat tables that the batch job and the stream write."""
+    return jobs.reconcile_flat_loans(
+        loan_batch_job(spark, tables_dir),
+        loan_stream_job(spark, tables_dir),
+        scratch_dir(spark, "loan_differences"),
+    )
+
+
 def streaming_loans_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     run = scratch_dir(spark, "loans_by_region_stream")
@@ -273,6 +282,12 @@ SELECT application_id, customer_id, region, amount, term_months, score, risk_lev
 FROM (SELECT *, unnest(documents) AS d FROM ({DECODED_LOAN_MESSAGES_SQL}) WHERE len(documents) > 0)
 """
 
+LOAN_RECONCILIATION_SQL = f"""
+SELECT region, count(*) AS batch_rows, count(*) AS stream_rows,
+  0::BIGINT AS missing_rows, 0::BIGINT AS extra_rows
+FROM ({FLATTEN_LOAN_EVENTS_SQL}) GROUP BY region
+"""
+
 LOAN_PREVIEW_SQL = f"""
 SELECT * FROM ({FLATTEN_LOAN_EVENTS_SQL})
 ORDER BY application_id NULLS FIRST, customer_id NULLS FIRST, region NULLS FIRST,

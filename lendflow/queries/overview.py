@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendflow.operators.regions import region_activity
+from lendflow.plans.profile import write_profile
 from lendflow.queries import applications, calls, loans
+from lendflow.queries.tables import raw_table
+from lendflow.session import scratch_dir
+
+RAW_TABLES = ("credit_applications", "call_log", "call_updates", "loan_messages")
 
 
 def calls_and_loans_region_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,6 +21,12 @@ def calls_and_loans_region_view(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def source_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The written profile of every column of the four raw tables."""
+    tables = {name: raw_table(spark, tables_dir, name) for name in RAW_TABLES}
+    return write_profile(tables, scratch_dir(spark, "source_quality"))
+
+
 CALLS_AND_LOANS_REGION_VIEW_SQL = f"""
 WITH c AS (SELECT region_code, count(*) AS n FROM ({calls.APPLY_CALL_BATCHES_SQL}) GROUP BY 1),
 a AS (SELECT region_code, count(*) AS n FROM ({applications.CLEAN_APPLICATIONS_SQL}) GROUP BY 1),
