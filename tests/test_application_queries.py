@@ -22,6 +22,8 @@ CASES = {
     "score_band_decisions": (q.score_band_decisions, q.SCORE_BAND_DECISIONS_SQL),
     "approval_rate_by_region": (q.approval_rate_by_region, q.APPROVAL_RATE_BY_REGION_SQL),
     "daily_application_volume": (q.daily_application_volume, q.DAILY_APPLICATION_VOLUME_SQL),
+    "application_bursts": (q.application_bursts, q.APPLICATION_BURSTS_SQL),
+    "manual_review_peers": (q.manual_review_peers, q.MANUAL_REVIEW_PEERS_SQL),
     "applications_csv_roundtrip": (q.applications_csv_roundtrip, q.APPLICATIONS_CSV_ROUNDTRIP_SQL),
 }
 
