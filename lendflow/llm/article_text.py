@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lendflow.llm.batches import annotate
 from lendflow.llm.html_blocks import best_path, container_scores, text_under
 from lendflow.llm.urls import host_of
+from lendflow.session import materialize
 
 
 def host_paths(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -35,9 +36,11 @@ def extract_articles(pages: DataFrame, url: str = "url", html: str = "html") ->
 
     NULL and empty pages, and pages without running text, have an empty text. Every row is kept;
     input columns named ``article_text`` or ``article_path`` are replaced. The winning paths, one
-    row per host, are joined to the pages; a hot host's pages may be split over many tasks.
+    row per host, are written before they are joined: Spark then knows their size, and shuffles the
+    pages only if the hosts are too many to broadcast.
     """
-    winners = host_paths(pages, url, html).withColumnRenamed("host", "winning_host")
+    winners, _ = materialize(host_paths(pages, url, html), "host-paths")
+    winners = winners.withColumnRenamed("host", "winning_host")
     pages = pages.drop("article_text", "article_path")
     joined = pages.join(winners, host_of(url) == F.col("winning_host"), "left").drop("winning_host")
     packed = F.concat_ws("\n", F.coalesce("article_path", F.lit("")), F.coalesce(html, F.lit("")))
