@@ -23,6 +23,7 @@ from lendflow.llm import (
     token_counts,
     url_filter,
 )
+from lendflow.llm.labelled_urls import labelled_urls
 from lendflow.llm.url_filter import UrlRule
 
 #: Sites and sections whose URLs are decided without the classifier.
@@ -127,10 +128,10 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL.
 
-    The classifier is trained on the pages' own URLs, labelled by words in their host names.
+    The classifier is trained on a table of labelled URLs; the pages' own URLs take no part in it.
     """
     pages = table(spark, tables_dir, "pages").select("page_id", "url")
-    model = url_filter.fit_url_model(url_filter.seed_labels(pages))
+    model = url_filter.fit_url_model(labelled_urls(spark))
     return url_filter.judge_urls(pages, model, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 

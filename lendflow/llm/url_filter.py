@@ -22,9 +22,6 @@ FEATURES = 1 << 15
 #: Labelled URLs of each class that the classifier is fitted on, at most.
 TRAINING_ROWS = 10_000
 
-#: Words in a host name that mark it as unwanted when no labelled URLs are at hand.
-UNWANTED_HOST_WORDS = ("adult", "ads-", "bets", "casino", "pills", "porn", "spam", "xxx")
-
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -57,17 +54,6 @@ def url_characters(url: str) -> Column:
     return F.split(F.concat(F.lit("^"), host_of(url), path_of(url), F.lit("$")), "")
 
 
-def seed_labels(urls: DataFrame, url: str = "url") -> DataFrame:
-    """``url, unwanted`` for distinct URLs, labelled by words in their host names.
-
-    A stand-in for hand-made labels; the classifier carries them over to names that only
-    resemble the words.
-    """
-    words = F.lit("|".join(UNWANTED_HOST_WORDS))
-    labelled = urls.select(F.col(url).alias("url")).where(host_of(url) != "").distinct()
-    return labelled.withColumn("unwanted", F.regexp_like(host_of("url"), words))
-
-
 def fit_url_model(labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> PipelineModel | None:
     """A classifier from the rows ``url, unwanted``; None if either class is missing.
 

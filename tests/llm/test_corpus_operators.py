@@ -12,12 +12,15 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lendflow.llm import near_duplicates, personal_data, repeated_text, url_filter
 from lendflow.llm.article_text import extract_articles
 from lendflow.llm.components import connected_components
 from lendflow.llm.fingerprints import simhash
 from lendflow.llm.golay import nearest_codeword, neighbour_codewords
+from lendflow.llm.labelled_urls import labelled_urls
+from lendflow.llm.queries import judged_urls
 from lendflow.llm.url_filter import UrlRule
 
 
@@ -160,6 +163,26 @@ def test_classifier_holds_on_urls_it_has_not_seen(spark):
     assert url_filter.fit_url_model(held_out.limit(0)) is None
 
 
+def test_labelled_urls_teach_names_left_out_of_training(spark):
+    fold = F.pmod(F.xxhash64("name"), F.lit(4))
+    labelled = labelled_urls(spark)
+    model = url_filter.fit_url_model(labelled.where(fold > 0))
+    judged = url_filter.judge_urls(labelled.where(fold == 0), model).collect()
+    for unwanted, least in ((True, 0.7), (False, 0.9)):
+        right = [(row.verdict == "block") == unwanted for row in judged if row.unwanted == unwanted]
+        assert sum(right) >= least * len(right)
+
+
+def test_unwanted_sites_of_several_kinds_are_blocked(spark, tmp_path):
+    # Made-up addresses, none of them in the labelled table.
+    unwanted = ["pokerstarclub.net", "escortservice.net", "malwarehost.net", "phishing-login.net"]
+    wanted = ["gardenclub.net", "cityschool.net"]
+    rows = [(i, f"http://{host}/a") for i, host in enumerate(unwanted + wanted)]
+    spark.createDataFrame(rows, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    verdicts = {row.host: row.verdict for row in judged_urls(spark, str(tmp_path)).collect()}
+    assert verdicts == dict.fromkeys(unwanted, "block") | dict.fromkeys(wanted, "allow")
+
+
 PAGE = """<html><body class="has-sidebar"><header>Site</header><div class="main-menu"><a href="/">Home</a></div>
 <div id="cookie-notice">We use cookies for a great many purposes, all of them explained here.</div>
 <div class="post-{n} content"><h1>Title {n} &amp; more</h1><p>Some <b>bo</b>ld text\n that   runs on for a while.
