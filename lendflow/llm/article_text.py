@@ -1,8 +1,9 @@
 """Article text of web pages, from the container path that each host's pages agree on.
 
-Every page scores its own containers. The scores are summed per host and generalised tag-class
-path, the best path wins, and the host's pages are read again through it. Pages that lack the
-winning container, or whose host is unknown, fall back to their own best one.
+Every page votes for its deepest container that holds nearly all of its running text, named by a
+generalised tag-class path. The path with the most text behind it wins the host, and the host's
+pages are read again through it. Pages where it holds clearly less than their own best container, or
+whose host is unknown, are read through their own.
 """
 
 from __future__ import annotations
@@ -11,20 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendflow.llm.batches import annotate
-from lendflow.llm.html_blocks import best_path, container_scores, text_under
+from lendflow.llm.html_blocks import best_path, runs, text_sizes, text_under
 from lendflow.llm.urls import host_of
 from lendflow.session import materialize
 
+#: A host's path is taken if it holds this share of the text in the page's own best container.
+ENOUGH = 0.9
+
 
 def host_paths(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``host, article_path``: the winning container path of every host."""
 
     def compute(texts: list[bytes]) -> list[list]:
-        return [[list(container_scores(t.decode("utf-8", "replace")).items()) for t in texts]]
+        sizes = [text_sizes(list(runs(t.decode("utf-8", "replace")))) for t in texts]
+        best = [best_path(own) for own in sizes]
+        return [best, [own.get(path, 0.0) for own, path in zip(sizes, best, strict=True)]]
 
     source = pages.select(host_of(url).alias("host"), F.col(html).alias("html")).where("host <> ''")
-    scored = annotate(source, "html", "scores map<string, double>", compute)
-    votes = scored.select("host", F.explode("scores").alias("path", "score"))
+    votes = annotate(source, "html", "path string, score double", compute).where("path <> ''")
     totals = votes.groupBy("host", "path").agg(F.sum("score").alias("score"))
     # Equal totals go to the first path in the alphabet.
     best = F.min(F.struct((-F.col("score")).alias("rank"), "path")).alias("best")
@@ -49,9 +54,12 @@ def extract_articles(pages: DataFrame, url: str = "url", html: str = "html") ->
         found = []
         for value in texts:
             path, _, page = value.decode("utf-8", "replace").partition("\n")
-            text = text_under(page, path) if path else ""
-            own = None if text else best_path(container_scores(page))
-            found.append(text_under(page, own) if own else text)
+            blocks = list(runs(page))
+            sizes = text_sizes(blocks)
+            own = best_path(sizes)
+            if own is not None and (not path or sizes.get(path, 0.0) < ENOUGH * sizes[own]):
+                path = own
+            found.append(text_under(blocks, path) if path or own is not None else "")
         return [found]
 
     read = annotate(joined.withColumn("packed_page", packed), "packed_page", "article_text string", compute)

@@ -35,6 +35,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 LAYOUT_NAMES = re.compile(r"\b(?:has|with|no|without)-[\w-]+")
 #: Text in an article or main element counts this many times.
 SEMANTIC = {"article": 3.0, "main": 2.0}
+#: The share of a page's running text that the article's container holds at least.
+NEARLY_ALL = 0.95
 
 
 class Run(NamedTuple):
@@ -98,31 +100,40 @@ def runs(page: str) -> Iterator[Run]:
         yield Run(paths, page[at:], links > 0, new_block)
 
 
-def container_scores(page: str) -> dict[str, float]:
-    """How much running text each container path holds: its own in full, its children's by half.
+def text_sizes(page: list[Run]) -> dict[str, float]:
+    """How much running text each container path holds, at any depth; the whole page's is under "".
 
-    Linked text counts against a container.
+    Linked text counts nothing. An article is not taken apart: what is inside one has no entry.
     """
-    scores: dict[str, float] = defaultdict(float)
-    for run in runs(page):
-        size = len(run.text.strip()) * (-1.0 if run.linked else 1.0)
-        for path in reversed(run.paths[-3:]):
-            scores[path] += size * SEMANTIC.get(path.rpartition("/")[2].partition(".")[0], 1.0)
-            size /= 2
-    return {path: score for path, score in scores.items() if score > 0}
+    sizes: dict[str, float] = defaultdict(float)
+    for run in page:
+        size = 0 if run.linked else len(run.text.strip())
+        if not size:
+            continue
+        tags = [path.rpartition("/")[2].partition(".")[0] for path in run.paths]
+        depth = tags.index("article") + 1 if "article" in tags else len(tags)
+        size *= max((SEMANTIC.get(tag, 1.0) for tag in tags), default=1.0)
+        for path in {"", *run.paths[:depth]}:
+            sizes[path] += size
+    return dict(sizes)
+
 
+def text_under(page: list[Run], path: str) -> str:
+    """The text in all containers of this path: references decoded, blocks joined by one space.
 
-def text_under(page: str, path: str) -> str:
-    """The text in all containers of this path: references decoded, blocks joined by one space."""
+    The empty path stands for the whole page.
+    """
     parts = []
-    for run in runs(page):
-        if path in run.paths:
+    for run in page:
+        if not path or path in run.paths:
             parts.append(f" {run.text}" if run.new_block else run.text)
         elif parts:
             parts.append(" ")
     return " ".join(html.unescape("".join(parts)).split())
 
 
-def best_path(scores: dict[str, float]) -> str | None:
-    """The path with the highest score; of equal ones the first in the alphabet."""
-    return min(scores, key=lambda path: (-scores[path], path), default=None)
+def best_path(sizes: dict[str, float]) -> str | None:
+    """The deepest path that holds nearly all of the page's running text; None if there is none."""
+    least = NEARLY_ALL * sizes.get("", 0.0)
+    holding = (path for path, size in sizes.items() if size >= least)
+    return max(holding, key=lambda path: (path.count("/"), path), default=None)

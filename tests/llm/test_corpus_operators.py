@@ -200,3 +200,21 @@ def test_article_is_read_without_its_surroundings(spark, url):
     texts = {row.page_id: row.article_text for row in found.collect()}
     lead = "Title {} & more Some bold text that runs on for a while. {}"
     assert texts == {i: lead.format(i, body).strip() for i, body in enumerate(bodies)} | {8: "", 9: ""}
+
+
+def test_article_keeps_all_its_parts(spark):
+    lead, text = "The lead says what follows.", "The text is longer than its lead. " * 9
+    parts = f"<div class=lead>{lead}</div><div class=text>{text}</div>"
+    pages = {
+        "http://a.example/1": f"<body><div class=content>{parts}</div>",
+        "http://b.example/1": f"<body><article><div><div>{parts}</div></div></article>",
+        # The other pages of this host have no lead.
+        "http://c.example/1": f"<body><div class=content><div class=lead>{text}</div><div class=text>{text}</div></div>",
+        "http://d.example/1": f"<p>{lead}<p>{text}",
+    }
+    rows = [*pages.items(), *((f"http://c.example/{i}", f"<body><div class=content><div class=text>{text}</div></div>") for i in (2, 3, 4))]
+    found = extract_articles(spark.createDataFrame(rows, "url string, html string")).collect()
+    texts = {row.url: row.article_text for row in found}
+    whole = f"{lead} {text}".strip()
+    assert [texts[url] for url in pages] == [whole, whole, f"{text}{text}".strip(), whole]
+    assert texts["http://c.example/2"] == text.strip()
