@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendflow.llm.batches import annotate
-from lendflow.llm.item_index import ItemIndex, words_of
+from lendflow.llm.item_index import ROUNDING, ItemIndex, words_of
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,7 @@ class MatchLimits:
 
     #: Least share of an item's BM25 weight that a passage's words must cover.
     score: float = 0.7
-    #: Words of a shingle, and the least share of an item's shingles that a passage must hold.
+    #: Words of a shingle at most, and the least share of an item's shingles that a passage must hold.
     shingle_words: int = 5
     overlap: float = 0.8
     #: Least words in a passage. Passages overlap by half and span twice the longest item.
@@ -49,10 +49,19 @@ class Matcher:
         longest = max((len(q) + len(a) for _, q, a in self.items), default=0)
         self.stride = max(limits.passage_words // 2, longest)
 
-    def share(self, words: list[bytes], passage: list[bytes]) -> float:
+    def shingle_length(self, n_words: int, least: int) -> int:
+        """The longest shingles of which enough stay when one of so many words is changed.
+
+        Where they would be shorter than ``least``, no change is allowed for.
+        """
+        lost = 1 - self.limits.overlap
+        length = min(self.limits.shingle_words, int((n_words + 1) * lost / (1 + lost) + ROUNDING))
+        return length if length >= least else min(n_words, self.limits.shingle_words)
+
+    def share(self, words: list[bytes], passage: list[bytes], least: int) -> float:
         """The share of the words' shingles that the passage holds; 1 for no words."""
-        own = shingles(words, self.limits.shingle_words)
-        length = min(len(words), self.limits.shingle_words)
+        length = self.shingle_length(len(words), least)
+        own = shingles(words, length)
         return len(own & shingles(passage, length)) / len(own) if own else 1.0
 
     def find(self, text: str) -> list[dict]:
@@ -66,7 +75,8 @@ class Matcher:
             held = set(passage)
             for number, score in (self.index.search(held) if self.index.may_reach(held) else {}).items():
                 key, question, answer = self.items[number]
-                shares = self.share(question, passage), self.share(answer, passage)
+                # Single words are enough for a short answer, as its question must be there too.
+                shares = self.share(question, passage, 2), self.share(answer, passage, 1 if question else 2)
                 if min(shares) < self.limits.overlap or score <= best.get(number, {"score": 0})["score"]:
                     continue
                 best[number] = {

@@ -66,11 +66,10 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """``item, question, answer``: the last sentence of an item's text is taken as its answer."""
-    last = r"(?s)^(.*[.!?])\s+(\S.*)$"
-    answer = F.nullif(F.regexp_extract("text", last, 2), F.lit(""))
-    question = F.when(answer.isNotNull(), F.regexp_extract("text", last, 1)).otherwise(F.col("text"))
-    return benchmark.select(F.col("item_id").alias("item"), question.alias("question"), answer.alias("answer"))
+    """``item, question, answer``: the items have no answers of their own, so each is one question."""
+    return benchmark.select(
+        F.col("item_id").alias("item"), F.col("text").alias("question"), F.lit(None).cast("string").alias("answer")
+    )
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

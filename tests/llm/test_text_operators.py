@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from lendflow.llm import decontamination, quality_rules, secret_scan, sentence_pieces, token_counts
 from lendflow.llm.item_index import ItemIndex
 from lendflow.llm.piece_lattice import PieceCodec
+from lendflow.llm.queries import contaminated_documents
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
@@ -112,6 +113,25 @@ def test_only_documents_with_question_and_answer_leak(spark):
     assert none.count() == len(texts)
 
 
+def test_items_with_a_changed_word_leak(spark, tmp_path):
+    words = [f"term{i}" for i in range(40)]
+    item = f"{' '.join(words[:25])}. {' '.join(words[25:])}."
+    texts = [item, item.replace("term32", "other"), item.replace("term12", "other"), " ".join(words[:25])]
+    frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    items = spark.createDataFrame([(1, item), (2, "an item that no document holds")], "item_id long, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = contaminated_documents(spark, str(tmp_path)).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(0, 1), (1, 1), (2, 1)]
+
+
+def test_short_answers_may_have_a_changed_word(spark):
+    question = "which planet of the solar system has the largest number of known moons"
+    items = spark.createDataFrame([(7, question, "saturn with its rings and moons")], "item long, question string, answer string")
+    texts = [f"{question}? saturn with its bright and moons", f"{question}? jupiter"]
+    rows = decontamination.find_benchmark_items(frame(spark, texts), items).orderBy("doc_id").collect()
+    assert [len(row.leaks) for row in rows] == [1, 0]
+
+
 @needs_tokenizers
 def test_token_counts_equal_the_library(spark):
     path = f"{TOKENIZERS}/byte_bpe_50k.json"
