@@ -1,10 +1,12 @@
 """Personal data in texts: checked patterns, and identifiers found by the company they keep.
 
 E-mail and IP addresses, payment cards and phone numbers are found by expressions and checked
-(Luhn sums, digit counts). These seeds teach lexical patterns: the two words before them. A graph
-of patterns and the values seen after them is scored in rounds, patterns by how many of their
-values are known, values by their best pattern. Patterns that end with high confidence reveal
-other identifiers, such as account numbers of no known format.
+(Luhn sums, digit counts). These seeds teach lexical patterns: the two words before them, the label
+that starts their line, a one-word label such as "Tel:", and the words on both sides. A graph of patterns and the values seen
+with them is scored in rounds, patterns by how many of their values are known, values by their best
+pattern. Patterns that end with high confidence reveal other identifiers, such as account numbers of
+no known format. A one-word label must be seen with known values in several surroundings; otherwise
+"number:" in "mobile number:" would reveal page numbers. Other single words tell too little.
 
 Everything runs as DataFrame and SQL expressions in the JVM.
 """
@@ -47,11 +49,11 @@ CHECKS = {
     "identifier": f"length({_DIGITS}) >= 5",
 }
 
-#: Characters before a match that may hold its context.
+#: Characters before and after a match that may hold its context.
 CONTEXT_CHARS = 60
 ROUNDS = 3
-#: A pattern reveals identifiers if it stands before this many known values or more, and if they
-#: are at least this share of all values after it.
+#: A pattern reveals identifiers if it stands with this many known values or more, a one-word label
+#: also in as many surroundings, and if they are at least this share of all values with it.
 LEAST_KNOWN = 3
 CONFIDENCE = 0.5
 
@@ -61,17 +63,22 @@ def _located(kind: str) -> str:
 
     ``gaps`` are the stretches of text around the matches; sums of lengths give the places.
     """
-    pairs = f"""zip_with(slice({kind}_gaps, 1, size({kind}_values)), {kind}_values, (gap, value) ->
-        named_struct('size', length(gap), 'before', right(gap, {CONTEXT_CHARS}), 'value', value))"""
+    count = f"size({kind}_values)"
+    gaps = f"""zip_with(slice({kind}_gaps, 1, {count}), slice({kind}_gaps, 2, {count}), (gap, next) ->
+        named_struct('size', length(gap), 'before', right(gap, {CONTEXT_CHARS}),
+                     'after', left(next, {CONTEXT_CHARS})))"""
+    pairs = f"""zip_with({gaps}, {kind}_values, (gap, value) -> named_struct(
+        'size', gap.size, 'before', gap.before, 'after', gap.after, 'value', value))"""
     return f"""filter(aggregate({pairs},
         named_struct('at', 0L, 'hits', CAST(array() AS array<struct<
-            start: bigint, rank: int, end: bigint, kind: string, value: string, before: string>>)),
+            start: bigint, rank: int, end: bigint, kind: string, value: string, before: string,
+            after: string>>)),
         (state, pair) -> named_struct(
             'at', state.at + pair.size + length(pair.value),
             'hits', concat(state.hits, array(named_struct(
                 'start', state.at + pair.size, 'rank', {KINDS.index(kind)},
                 'end', state.at + pair.size + length(pair.value), 'kind', '{kind}',
-                'value', pair.value, 'before', pair.before)))),
+                'value', pair.value, 'before', pair.before, 'after', pair.after)))),
         state -> state.hits), hit -> {CHECKS[kind]})"""
 
 
@@ -96,15 +103,15 @@ def locate(docs: DataFrame, id: str, text: str) -> DataFrame:
 
 
 def confident_patterns(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """``pattern`` for the contexts that mostly precede known identifiers.
+    """``pattern`` for the contexts that mostly go with known identifiers.
 
-    Each value counts once after a pattern, so copies of a text add nothing.
+    Each value counts once with a pattern, so copies of a text add nothing.
     """
     edges = (
         _in_context(found, "seeds", F.lit(1.0))
         .unionByName(_in_context(found, "candidates", F.lit(0.0)))
         .groupBy("pattern", "value")
-        .agg(F.max("score").alias("score"))
+        .agg(F.max("score").alias("score"), F.bit_or("around").alias("around"))
         .checkpoint()
     )
     for _ in range(rounds):
@@ -118,18 +125,36 @@ def confident_patterns(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
 
 
 def _pattern_scores(edges: DataFrame) -> DataFrame:
-    known = F.count_if(F.col("score") >= CONFIDENCE)
+    certain = F.col("score") >= CONFIDENCE
+    surroundings = F.bit_count(F.bit_or(F.when(certain, F.col("around"))))
+    known = F.least(F.count_if(certain), F.coalesce(surroundings, F.lit(0)))
     confidence = F.sum("score") / (F.count("*") + 1)
     return edges.groupBy("pattern").agg(known.alias("known"), confidence.alias("confidence"))
 
 
+#: SQL for the patterns of a hit: two words before, label from the start of the line, one-word label,
+#: words on both sides. ``around`` has a bit for the word before a one-word label, else all bits.
+_PATTERNS = r"""filter(array(
+    named_struct('pattern', regexp_extract(before, r'(\S*\p{L}\S*\s+\S+)\s*$', 1), 'around', -1L),
+    named_struct('pattern', regexp_extract(before, r'(\n[^\n]*\p{L}[^\n]*)$', 1), 'around', -1L),
+    named_struct('pattern', regexp_extract(before, r'(\S*\p{L}\S*[:#=])\s*$', 1), 'around',
+        shiftleft(1L, int(pmod(xxhash64(regexp_extract(before, r'(\S+)\s+\S+\s*$', 1)), 64)))),
+    named_struct('pattern', regexp_extract(concat(regexp_extract(before, r'(\S*\p{L}\S*)\s*$', 1), '\t', after),
+                                           r'^(\S+\t \p{L}+)', 1), 'around', -1L)
+), found -> found.pattern <> '')"""
+
+
 def _in_context(found: DataFrame, column: str, score) -> DataFrame:
-    """``text_key, start, end, value, pattern, score`` of the hits that follow two words."""
+    """``text_key, start, end, value, pattern, around, score``: one row for each pattern of a hit."""
     hits = found.where(F.size(column) > 0).select("text_key", F.explode(column).alias("hit"))
-    pattern = F.regexp_extract(F.lower("hit.before"), r"(\S*\p{L}\S*\s+\S+)\s*$", 1)
-    return hits.select(
-        "text_key", "hit.start", "hit.end", "hit.value", pattern.alias("pattern"), score.alias("score")
-    ).where("pattern <> ''")
+    # The start of a text starts a line, too.
+    starts = F.when(F.length("hit.before") == F.col("hit.start"), "\n").otherwise("")
+    placed = hits.select(
+        "text_key", "hit.start", "hit.end", "hit.value", score.alias("score"),
+        F.concat(starts, F.lower("hit.before")).alias("before"), F.lower("hit.after").alias("after"),
+    )
+    patterns = F.inline(F.expr(_PATTERNS)).alias("pattern", "around")
+    return placed.select("text_key", "start", "end", "value", "score", patterns)
 
 
 def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:

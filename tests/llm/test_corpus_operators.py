@@ -133,6 +133,15 @@ def test_known_neighbours_reveal_unknown_identifiers(spark):
     assert [[s.kind for s in row.spans] for row in rows] == [["phone"]] * 9 + [["identifier"], []]
 
 
+def test_one_word_labels_reveal_unknown_identifiers(spark):
+    # Made-up numbers after a label that follows varying text or starts a line.
+    known = [f"{word} Tel: +49 30 12{i}678" for i, word in enumerate(["office", "home", "shop", "desk", "hotel", "bank"])]
+    lines = [f"first line {i}\nContact: +49 40 55{i}678" for i in range(6)]
+    texts = [*known, *lines, "garage Tel: 0301-234-5678", "Tel: 0301-234-5679", "Contact: 0301-234-5670", "page 123456"]
+    rows = personal_data.find_personal_data(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [[s.kind for s in row.spans] for row in rows] == [["phone"]] * 12 + [["identifier"]] * 3 + [[]]
+
+
 def test_longest_rule_decides_before_the_classifier(spark):
     rules = (UrlRule("allow", "org"), UrlRule("block", "example.org", "/es/"), UrlRule("block", "com", "/de/"))
     urls = {
