@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lendflow.llm import (
     article_text,
     decontamination,
+    lexical_search,
     near_duplicates,
     personal_data,
     quality_rules,
@@ -22,9 +23,11 @@ from lendflow.llm import (
     sentence_pieces,
     token_counts,
     url_filter,
+    vector_codes,
 )
 from lendflow.llm.labelled_urls import labelled_urls
 from lendflow.llm.url_filter import UrlRule
+from lendflow.session import shared_dir
 
 #: Sites and sections whose URLs are decided without the classifier.
 URL_RULES = (
@@ -168,3 +171,26 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document once strings of 400 bytes that repeat anywhere are removed."""
     left = repeated_text.remove_repeated_text(texts(spark, tables_dir), window=400)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, of all documents."""
+    items = table(spark, tables_dir, "benchmark").select(F.col("item_id").alias("item"), "text")
+    ranked = lexical_search.rank_documents(texts(spark, tables_dir), items, top=50)
+    return ranked.select(F.col("item").alias("item_id"), "rank", "doc_id", "score")
+
+
+def vector_codes_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as four one-byte codes, with its error and that of all embeddings of its label."""
+    shared_dir(spark)
+    embeddings = table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, books = vector_codes.compress_vectors(embeddings)
+    coded = coded.checkpoint()
+    labels = coded.groupBy(F.col("label").alias("own")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("own"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.sha256()).alias("codebooks_sha256"),
+    )
