@@ -15,6 +15,7 @@ from lendflow.llm import (
     article_text,
     decontamination,
     lexical_search,
+    license_scan,
     near_duplicates,
     personal_data,
     quality_rules,
@@ -26,6 +27,7 @@ from lendflow.llm import (
     vector_codes,
 )
 from lendflow.llm.labelled_urls import labelled_urls
+from lendflow.llm.license_signatures import STRENGTH
 from lendflow.llm.url_filter import UrlRule
 from lendflow.session import shared_dir
 
@@ -127,6 +129,28 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that every document names, with the places of the plain phrases and a score.
+
+    The score is that of the most trusted kind of detection, 0 without any.
+    """
+    found = license_scan.scan_licenses(texts(spark, tables_dir))
+    phrases = "filter(licenses, l -> l.kind = 'phrase')"
+    shown = "filter(licenses, l -> l.kind = 'phrase' OR NOT l.hidden)"
+    labels = "array_join(array_sort(array_distinct(transform({}, l -> l.label))), ',')"
+    strength = " ".join(f"WHEN '{kind}' THEN {value}D" for kind, value in STRENGTH.items())
+    return found.selectExpr(
+        "doc_id",
+        "n_words",
+        f"cast(size({phrases}) as long) n_base",
+        f"array_min(transform({phrases}, l -> l.start)) first_word",
+        f"array_max(transform({phrases}, l -> l.start)) last_word",
+        f"{labels.format(phrases)} base_labels",
+        f"{labels.format(shown)} labels",
+        f"coalesce(array_max(transform(licenses, l -> CASE l.kind {strength} END)), 0D) score",
+    )
+
+
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL.
 
