@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lendflow.operators import calls as ops
 from lendflow.plans import calls as jobs
+from lendflow.plans.call_history import CallArchive, archive_calls
 from lendflow.queries.tables import raw_table
 from lendflow.schemas import CALL_KEY, CALLS
 from lendflow.session import scratch_dir
@@ -92,6 +93,23 @@ def call_load_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.table_diff(before, after, CALL_KEY)
 
 
+def _archive(spark: SparkSession, tables_dir: str) -> CallArchive:
+    table = VersionedTable(_loaded_root(spark, tables_dir), CALLS)
+    loaded = None if table.latest_version(spark) is None else table.read(spark)
+    updates = raw_table(spark, tables_dir, "call_updates")
+    return archive_calls(spark, loaded, updates, scratch_dir(spark, "call_archive"))
+
+
+def calls_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per commit to the calls table: the load, then each accepted change batch."""
+    return _archive(spark, tables_dir).commits(spark)
+
+
+def call_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every call, from which the table can be read as of any commit."""
+    return _archive(spark, tables_dir).versions(spark)
+
+
 # Hand-written corrections, made up as an example: one replaces an existing call, one adds a
 # new call, one adds a call with missing values.
 MANUAL_CALL_ROWS = [
@@ -319,3 +337,45 @@ FROM calls c LEFT JOIN calls n
 WHERE c.follow_up_required
 QUALIFY row_number() OVER (PARTITION BY c.call_id ORDER BY n.call_time, n.call_id) = 1
 """
+
+CALLS_TABLE_HISTORY_SQL = f"""
+WITH refused AS ({CALL_LOAD_REFUSED_SQL}),
+touched AS (
+  SELECT call_id, NULL::BIGINT AS batch_id FROM ({LOADED_CALLS_SQL})
+  UNION ALL SELECT DISTINCT call_id, batch_id FROM ({VALIDATED_CALL_UPDATES_SQL}) WHERE batch_ok),
+placed AS (
+  SELECT batch_id, row_number() OVER (PARTITION BY call_id ORDER BY batch_id NULLS FIRST) = 1 AS new
+  FROM touched),
+commits AS (
+  SELECT batch_id, count(*) FILTER (WHERE new) AS rows_inserted, count(*) FILTER (WHERE NOT new) AS rows_updated
+  FROM placed WHERE batch_id IS NOT NULL GROUP BY batch_id
+  UNION ALL
+  SELECT NULL, (SELECT count(*) FROM placed WHERE batch_id IS NULL), 0 FROM refused WHERE NOT refused)
+SELECT row_number() OVER (ORDER BY batch_id NULLS FIRST) AS version,
+  CASE WHEN batch_id IS NULL THEN 'load' ELSE 'upsert' END AS operation, batch_id, rows_inserted, rows_updated,
+  (sum(rows_inserted) OVER (ORDER BY batch_id NULLS FIRST))::BIGINT AS row_count
+FROM commits
+"""
+
+CALL_VERSIONS_SQL = f"""
+WITH commits AS ({CALLS_TABLE_HISTORY_SQL}),
+states AS (
+  SELECT *, NULL::BIGINT AS batch_id FROM ({LOADED_CALLS_SQL})
+  UNION ALL
+  SELECT call_id, call_time, client_id, region_code, campaign_type, call_status, client_response,
+    duration_sec, follow_up_required, batch_id
+  FROM ({VALIDATED_CALL_UPDATES_SQL}) WHERE batch_ok
+  QUALIFY row_number() OVER (PARTITION BY call_id, batch_id ORDER BY change_seq DESC) = 1),
+placed AS (
+  SELECT s.*, c.version, row(call_time, client_id, region_code, campaign_type, call_status, client_response,
+    duration_sec, follow_up_required) AS held
+  FROM states s JOIN commits c ON s.batch_id IS NOT DISTINCT FROM c.batch_id),
+changed AS (
+  SELECT * FROM placed
+  WINDOW w AS (PARTITION BY call_id ORDER BY version)
+  QUALIFY row_number() OVER w = 1 OR held IS DISTINCT FROM lag(held) OVER w)
+SELECT call_id, call_time, client_id, region_code, campaign_type, call_status, client_response,
+  duration_sec, follow_up_required, version AS from_version,
+  lead(version) OVER (PARTITION BY call_id ORDER BY version) AS to_version, batch_id
+FROM changed
+"""

@@ -22,6 +22,8 @@ CASES = {
     "hourly_call_volume": (q.hourly_call_volume, q.HOURLY_CALL_VOLUME_SQL),
     "calls_by_campaign_status": (q.calls_by_campaign_status, q.CALLS_BY_CAMPAIGN_STATUS_SQL),
     "follow_up_outcomes": (q.follow_up_outcomes, q.FOLLOW_UP_OUTCOMES_SQL),
+    "calls_table_history": (q.calls_table_history, q.CALLS_TABLE_HISTORY_SQL),
+    "call_versions": (q.call_versions, q.CALL_VERSIONS_SQL),
     "call_responses_by_region": (q.call_responses_by_region, q.CALL_RESPONSES_BY_REGION_SQL),
 }
 
