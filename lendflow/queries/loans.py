@@ -7,10 +7,13 @@ same results in SQL (DuckDB dialect, JSON functions) over a view named ``loan_me
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendflow.operators import loans as ops
 from lendflow.plans import loans as jobs
+from lendflow.plans.loan_increments import IncrementalLoans
 from lendflow.queries.tables import raw_table, raw_table_glob
 from lendflow.session import scratch_dir, use_utc
 from lendflow.sources.topic import FileTopic, read_topic
@@ -48,6 +51,19 @@ def loan_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.loan_preview(_flat(spark, tables_dir))
 
 
+# Where the first of two incremental runs stops reading.
+FIRST_RUN_UNTIL = dt.datetime(2026, 5, 15, tzinfo=dt.UTC)
+
+
+def loan_incremental_job(spark: SparkSession, tables_dir: str, cut: dt.datetime = FIRST_RUN_UNTIL) -> DataFrame:
+    """What two runs of the incremental ingest read per topic partition: up to ``cut``, then the rest."""
+    use_utc(spark)
+    loans = IncrementalLoans(scratch_dir(spark, "loan_increments"))
+    loans.run(spark, loan_topic(tables_dir), until=cut)
+    loans.run(spark, loan_topic(tables_dir))
+    return loans.ledger(spark).drop("folder")
+
+
 def loans_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.loans_by_region(_flat(spark, tables_dir))
 
@@ -234,7 +250,7 @@ _DOC_TEXT_OK = (
 
 DECODED_LOAN_MESSAGES_SQL = f"""
 WITH rec AS (
-  SELECT topic_partition, log_offset, log_time, value,
+  SELECT topic, topic_partition, log_offset, log_time, value,
     CASE WHEN value IS NOT NULL AND octet_length(value) > 0 THEN decode(value) END AS t
   FROM loan_messages),
 obj AS (
@@ -266,7 +282,7 @@ SELECT topic_partition, log_offset, log_time,
      AND {_DOC_TEXT_OK}
      AND {_DOCS_OK})) AS corrupt,
   value, value IS NULL AS null_value, (value IS NOT NULL AND octet_length(value) = 0) AS empty_value,
-  (t IS NOT NULL AND NOT is_obj) AS unparseable
+  (t IS NOT NULL AND NOT is_obj) AS unparseable, topic
 FROM obj
 """
 
@@ -433,3 +449,14 @@ SELECT decision_status, count(*) AS applications, sum(messages)::BIGINT AS messa
   avg(hours) AS avg_hours_to_latest, max(hours) AS max_hours_to_latest
 FROM per_app GROUP BY decision_status
 """
+
+LOAN_INCREMENTAL_SQL = f"""
+WITH ends AS (
+  SELECT topic, topic_partition, min(log_offset) AS first_late FROM loan_messages
+  WHERE log_time >= TIMESTAMP '{FIRST_RUN_UNTIL:%Y-%m-%d %H:%M:%S}' GROUP BY topic, topic_partition)
+SELECT CASE WHEN log_offset >= first_late THEN 2 ELSE 1 END AS run, topic, topic_partition,
+  min(log_offset) AS first_offset, max(log_offset) AS last_offset, count(*) AS records,
+  sum(coalesce(len(documents), 0))::BIGINT AS flat_rows
+FROM ({DECODED_LOAN_MESSAGES_SQL}) LEFT JOIN ends USING (topic, topic_partition)
+GROUP BY ALL
+"""
