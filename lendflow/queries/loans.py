@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lendflow.operators import loans as ops
+from lendflow.operators.schema_drift import known_paths, schema_drift
 from lendflow.plans import loans as jobs
 from lendflow.plans.loan_increments import IncrementalLoans
 from lendflow.queries.tables import raw_table, raw_table_glob
@@ -51,6 +52,11 @@ def loan_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.loan_preview(_flat(spark, tables_dir))
 
 
+def loan_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every path and JSON type in the loan messages, and whether the event schema has it."""
+    return schema_drift(_records(spark, tables_dir))
+
+
 # Where the first of two incremental runs stops reading.
 FIRST_RUN_UNTIL = dt.datetime(2026, 5, 15, tzinfo=dt.UTC)
 
@@ -460,3 +466,29 @@ SELECT CASE WHEN log_offset >= first_late THEN 2 ELSE 1 END AS run, topic, topic
 FROM ({DECODED_LOAN_MESSAGES_SQL}) LEFT JOIN ends USING (topic, topic_partition)
 GROUP BY ALL
 """
+
+_KNOWN_PATHS = ", ".join(f"('{path}', '{kind}')" for path, kind in known_paths().items())
+
+LOAN_SCHEMA_DRIFT_SQL = f"""
+WITH messages AS (
+  SELECT row_number() OVER () AS message, log_time, j FROM (
+    SELECT log_time, CASE WHEN json_valid(decode(value)) THEN decode(value)::JSON END AS j
+    FROM loan_messages WHERE octet_length(value) > 0)
+  WHERE json_type(j) = 'OBJECT'),
+inside AS (
+  SELECT message, log_time, t.type, t.atom,
+    regexp_replace(regexp_replace(replace(t.fullkey, '"', ''), '\\[[0-9]+\\]', '[]', 'g'), '^\\$\\.', '') AS path
+  FROM messages, json_tree(j) t WHERE t.fullkey <> '$'),
+named AS (
+  SELECT message, log_time, path, CASE
+    WHEN type IN ('OBJECT', 'ARRAY', 'BOOLEAN', 'NULL') THEN lower(type)
+    WHEN type = 'VARCHAR' THEN 'string'
+    WHEN type IN ('BIGINT', 'UBIGINT') AND atom::HUGEINT BETWEEN -2147483648 AND 2147483647 THEN 'integer'
+    ELSE 'number' END AS json_type
+  FROM inside),
+known(path, expected) AS (VALUES {_KNOWN_PATHS})
+SELECT path, json_type, CASE WHEN expected IS NULL THEN 'unknown'
+    WHEN json_type = 'null' OR json_type = expected THEN 'known' ELSE 'other_type' END AS standing,
+  count(DISTINCT message) AS messages, min(log_time) AS first_log_time, max(log_time) AS last_log_time
+FROM named LEFT JOIN known USING (path) GROUP BY path, json_type, expected
+"""

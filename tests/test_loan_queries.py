@@ -31,6 +31,7 @@ CASES = {
     "loan_reconciliation_job": (q.loan_reconciliation_job, q.LOAN_RECONCILIATION_SQL),
     "loan_batch_job": (q.loan_batch_job, q.FLATTEN_LOAN_EVENTS_SQL),
     "loan_incremental_job": (q.loan_incremental_job, q.LOAN_INCREMENTAL_SQL),
+    "loan_schema_drift": (q.loan_schema_drift, q.LOAN_SCHEMA_DRIFT_SQL),
     "loan_stream_job": (q.loan_stream_job, q.FLATTEN_LOAN_EVENTS_SQL),
     "streaming_loans_by_region": (q.streaming_loans_by_region, q.LOANS_BY_REGION_SQL),
     "loan_state_stream": (q.loan_state_stream, q.LATEST_LOAN_STATE_SQL),
