@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_BATCH_BYTES = "8m"
+#: Text that is held as Python objects at a time.
+SEGMENT_BYTES = 1 << 20
 _BYTES_PER_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -24,20 +28,47 @@ def bound_batches(df: DataFrame) -> None:
         spark.conf.set(_BYTES_PER_BATCH, MAX_BATCH_BYTES)
 
 
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, lengthened where ``df`` has a column of that name."""
+    taken = {name.lower() for name in df.columns}
+    found = []
+    for name in names:
+        while name in taken:
+            name += "_"
+        found.append(name)
+    return found
+
+
 def utf8_values(column: pa.Array) -> list[bytes]:
     """The column's strings as UTF-8 bytes; NULL is read as the empty text."""
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
 
 
+def segments(batch: pa.RecordBatch, position: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Stretches of a batch whose strings in one column have at most ``size`` bytes, or a single row.
+
+    Python objects take many times the room of the bytes they come from, and few exist at a time.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(position)), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(batch):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def annotate(
     df: DataFrame,
     column: str,
     results: str,
     compute: Callable[[list[bytes]], list[list]],
+    segment_bytes: int = SEGMENT_BYTES,
 ) -> DataFrame:
     """``df`` with the columns declared in ``results`` (DDL text) computed from one text column.
 
-    ``compute`` gets the texts of a batch as UTF-8 bytes and returns one list per result column.
+    ``compute`` gets texts of up to ``segment_bytes`` together, as UTF-8 bytes, and returns one list
+    per result column.
     Input columns that share a name with a result are replaced by it.
     """
     bound_batches(df)
@@ -51,8 +82,9 @@ def annotate(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = compute(utf8_values(batch.column(position)))
-            arrays = [pa.array(values, type=t) for values, t in zip(found, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *arrays], names=schema.names)
+            for part in segments(batch, position, segment_bytes):
+                found = compute(utf8_values(part.column(position)))
+                arrays = [pa.array(values, type=t) for values, t in zip(found, types, strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns, *arrays], names=schema.names)
 
     return kept.mapInArrow(run, schema)

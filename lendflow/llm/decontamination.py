@@ -7,13 +7,16 @@ holds the item's question and its answer, by their word shingles.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendflow.llm.batches import annotate
-from lendflow.llm.item_index import ROUNDING, ItemIndex, words_of
+from lendflow.llm.batches import annotate, unused_names
+from lendflow.llm.item_index import ROUNDING, ItemIndex, ItemStatistics, words_of
+from lendflow.session import shared_dir
 
 
 @dataclass(frozen=True)
@@ -41,12 +44,11 @@ def shingles(words: list[bytes], length: int) -> set[tuple[bytes, ...]]:
 class Matcher:
     """Finds indexed items in texts. ``items`` are ``(id, question, answer)``."""
 
-    def __init__(self, items: list[tuple], limits: MatchLimits):
+    def __init__(self, items: list[tuple], limits: MatchLimits, statistics: ItemStatistics, longest: int):
         split = [(key, words_of(question), words_of(answer)) for key, question, answer in items]
         self.items = [item for item in split if item[1] or item[2]]
         self.limits = limits
-        self.index = ItemIndex([q + a for _, q, a in self.items], limits.score)
-        longest = max((len(q) + len(a) for _, q, a in self.items), default=0)
+        self.index = ItemIndex([q + a for _, q, a in self.items], limits.score, statistics)
         self.stride = max(limits.passage_words // 2, longest)
 
     def shingle_length(self, n_words: int, least: int) -> int:
@@ -99,30 +101,72 @@ def find_benchmark_items(
     of question and answer found, and the word where the passage starts. NULL and empty
     documents hold nothing. No row is dropped, and no shuffle is needed.
 
-    The items are a stated query set: they are indexed in groups of at most
-    ``limits.index_bytes`` of text, and each group's index goes to every task.
+    The items are a stated query set: they are indexed in groups of about ``limits.index_bytes`` of
+    text, and each group's index goes to every task. All groups weigh words by the statistics of all items.
     """
+    shared_dir(docs.sparkSession)
     kind = items.schema["item"].dataType.simpleString()
     size = F.coalesce(F.sum(F.length(F.concat_ws(" ", "question", "answer")) * 4), F.lit(0))
     groups = items.agg(size).first()[0] // limits.index_bytes + 1
     group = F.pmod(F.xxhash64("question", "answer"), F.lit(groups))
+    words = _item_words(items.select(group.alias("group"), "question", "answer"))
+    words = words.checkpoint() if groups > 1 else words
+    parts = unused_names(docs, *(f"leaks_{number}" for number in range(groups)))
     found = docs
-    for number in range(groups):
+    for number, part in enumerate(parts):
         rows = items.select("item", "question", "answer").where(group == number).collect()
-        found = _match(found, text, kind, sorted(map(tuple, rows), key=repr), limits, f"leaks_{number}")
-    parts = [f"leaks_{number}" for number in range(groups)]
+        found = _match(found, text, kind, sorted(map(tuple, rows), key=repr), limits, _statistics(words, number), part)
     return found.drop("leaks").withColumn("leaks", F.concat(*parts)).drop(*parts)
 
 
+def _item_words(items: DataFrame) -> DataFrame:
+    """``group, word, items, length, longest`` summed over the items; the word is NULL for the items themselves."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for group, *texts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                words = [word for text in texts for word in words_of(text)]
+                if words:
+                    rows.append((group, None, 1, len(words)))
+                    rows += [(group, word, 1, 0) for word in set(words)]
+            names = ("group", "word", "items", "length")
+            yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in rows], _ITEM_WORDS)
+
+    found = items.mapInArrow(run, "group long, word binary, items long, length long")
+    sums = F.sum("items").alias("items"), F.sum("length").alias("length"), F.max("length").alias("longest")
+    return found.groupBy("group", "word").agg(*sums)
+
+
+_ITEM_WORDS = pa.schema([("group", pa.int64()), ("word", pa.binary()), ("items", pa.int64()), ("length", pa.int64())])
+
+
+def _statistics(words: DataFrame, group: int) -> tuple[ItemStatistics, int]:
+    """The statistics of all items, for the words of one group, and the length of the longest item."""
+    items, length, longest = (
+        words.where("word IS NULL").agg(F.sum("items"), F.sum("length"), F.max("longest")).first()
+    )
+    own = words.where((F.col("group") == group) & F.col("word").isNotNull()).select("word")
+    spread = words.join(own, "word").groupBy("word").agg(F.sum("items")).collect()
+    statistics = ItemStatistics(items or 0, (length or 0) / (items or 1) or 1, {bytes(w): n for w, n in spread})
+    return statistics, longest or 0
+
+
 def _match(
-    docs: DataFrame, text: str, kind: str, rows: list[tuple], limits: MatchLimits, name: str
+    docs: DataFrame,
+    text: str,
+    kind: str,
+    rows: list[tuple],
+    limits: MatchLimits,
+    statistics: tuple[ItemStatistics, int],
+    name: str,
 ) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(rows)
+    shared = docs.sparkSession.sparkContext.broadcast((rows, limits, *statistics))
     matchers: list[Matcher] = []
 
     def compute(texts: list[bytes]) -> list[list]:
         if not matchers:
-            matchers.append(Matcher(shared.value, limits))
+            matchers.append(Matcher(*shared.value))
         return [[matchers[0].find(value.decode("utf-8", "replace")) for value in texts]]
 
     fields = (

@@ -33,10 +33,13 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Layout classes that only tell what the page has elsewhere.
 LAYOUT_NAMES = re.compile(r"\b(?:has|with|no|without)-[\w-]+")
-#: Text in an article or main element counts this many times.
-SEMANTIC = {"article": 3.0, "main": 2.0}
-#: The share of a page's running text that the article's container holds at least.
-NEARLY_ALL = 0.95
+#: The same for single paragraphs and words, where most other names are a matter of style.
+NOTICE_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscribe)(?:$|[\s_-])",
+    re.IGNORECASE,
+)
+#: If a page has text in such an element, no other text is its article.
+SEMANTIC = ("article", "main")
 
 
 class Run(NamedTuple):
@@ -58,7 +61,8 @@ def label(tag: str, attributes: str) -> tuple[str, bool]:
     """The element's name in a path, digits generalised, and whether it is set aside."""
     names = " ".join(a or b or c for _, a, b, c in NAMES.findall(attributes))
     words = sorted(set(re.sub(r"\d+", "#", names.lower()).split()))
-    named = tag not in ("body", "html", "article", "main") and ASIDE_NAMES.search(LAYOUT_NAMES.sub("", names))
+    marks = NOTICE_NAMES if tag == "p" or tag in INLINE else ASIDE_NAMES
+    named = tag not in ("body", "html", "article", "main") and marks.search(LAYOUT_NAMES.sub("", names))
     return ".".join([tag, *words]), tag in ASIDES or bool(named)
 
 
@@ -89,8 +93,13 @@ def runs(page: str) -> Iterator[Run]:
                 while stack.pop().tag != tag:
                     pass
         else:
-            name, aside = label(tag, match[4]) if tag not in INLINE and tag != "p" else (tag, False)
-            if not aside and tag not in CONTAINERS and (tag in INLINE or tag in ("p", "li")):
+            # A paragraph ends where the next block starts, and a list item at the next one.
+            ended = bool(stack) and (stack[-1].tag == "p" and tag not in INLINE or stack[-1].tag == tag == "li")
+            if ended:
+                stack.pop()
+                asides = sum(own.aside for own in stack)
+            name, aside = label(tag, match[4])
+            if not aside and (tag in INLINE or tag in ("p", "li")):
                 continue
             outer = next((own.path for own in reversed(stack) if own.path), "")
             stack.append(Open(tag, aside, f"{outer}/{name}" if tag in CONTAINERS else None))
@@ -100,24 +109,32 @@ def runs(page: str) -> Iterator[Run]:
         yield Run(paths, page[at:], links > 0, new_block)
 
 
-def text_sizes(page: list[Run]) -> dict[str, float]:
+def text_sizes(page: list[Run]) -> dict[str, int]:
     """How much running text each container path holds, at any depth; the whole page's is under "".
 
-    Linked text counts nothing. An article is not taken apart: what is inside one has no entry.
+    On a page with an article or main element only the text in it counts, and linked text only where there
+    is no other. An article is not taken apart: what is inside one has no entry.
     """
-    sizes: dict[str, float] = defaultdict(float)
-    for run in page:
-        size = 0 if run.linked else len(run.text.strip())
-        if not size:
-            continue
-        tags = [path.rpartition("/")[2].partition(".")[0] for path in run.paths]
+    texts = [run for run in page if run.text.strip()]
+    for tag in SEMANTIC:
+        inside = [run for run in texts if tag in map(tag_of, run.paths)]
+        if inside:
+            texts = inside
+            break
+    sizes: dict[str, int] = defaultdict(int)
+    for run in [run for run in texts if not run.linked] or texts:
+        tags = list(map(tag_of, run.paths))
         depth = tags.index("article") + 1 if "article" in tags else len(tags)
-        size *= max((SEMANTIC.get(tag, 1.0) for tag in tags), default=1.0)
         for path in {"", *run.paths[:depth]}:
-            sizes[path] += size
+            sizes[path] += len(run.text.strip())
     return dict(sizes)
 
 
+def tag_of(path: str) -> str:
+    """The tag of the innermost container in a path."""
+    return path.rpartition("/")[2].partition(".")[0]
+
+
 def text_under(page: list[Run], path: str) -> str:
     """The text in all containers of this path: references decoded, blocks joined by one space.
 
@@ -132,8 +149,7 @@ def text_under(page: list[Run], path: str) -> str:
     return " ".join(html.unescape("".join(parts)).split())
 
 
-def best_path(sizes: dict[str, float]) -> str | None:
-    """The deepest path that holds nearly all of the page's running text; None if there is none."""
-    least = NEARLY_ALL * sizes.get("", 0.0)
-    holding = (path for path, size in sizes.items() if size >= least)
+def best_path(sizes: dict[str, int]) -> str | None:
+    """The deepest path that holds all of the page's running text; None if there is none."""
+    holding = (path for path, size in sizes.items() if size == sizes[""])
     return max(holding, key=lambda path: (path.count("/"), path), default=None)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate, chain
+from typing import NamedTuple
 
 #: Everything in ASCII but letters and digits becomes a space.
 PARTING = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -60,19 +61,34 @@ class Cursor:
         return self.items[min((self.at // BLOCK + 1) * BLOCK, len(self.items)) - 1]
 
 
+class ItemStatistics(NamedTuple):
+    """What BM25 weighs words by: the number of items, their mean length, and the items of each word."""
+
+    items: int
+    mean: float
+    spread: Mapping[bytes, int]
+
+    @classmethod
+    def of(cls, counts: Sequence[Counter]) -> ItemStatistics:
+        mean = sum(c.total() for c in counts) / max(1, len(counts)) or 1
+        return cls(len(counts), mean, Counter(word for c in counts for word in c))
+
+
 class ItemIndex:
-    """Items by word. Weights are scaled so that an item scores 1 against its own text."""
+    """Items by word. Weights are scaled so that an item scores 1 against its own text.
+
+    An index of some of the items takes the ``statistics`` of all, so that scores do not depend on grouping.
+    """
 
-    def __init__(self, texts: Sequence[Iterable[bytes]], threshold: float):
+    def __init__(self, texts: Sequence[Iterable[bytes]], threshold: float, statistics: ItemStatistics | None = None):
         self.threshold = threshold
         counts = [Counter(words) for words in texts]
-        mean = sum(c.total() for c in counts) / max(1, len(counts)) or 1
-        spread = Counter(word for c in counts for word in c)
+        items, mean, spread = statistics or ItemStatistics.of(counts)
         postings: dict[bytes, tuple[list[int], list[float]]] = defaultdict(lambda: ([], []))
         for number, own in enumerate(counts):
             length = K1 * (1 - B + B * own.total() / mean)
             raw = {
-                word: math.log(1 + (len(counts) - spread[word] + 0.5) / (spread[word] + 0.5))
+                word: math.log(1 + (items - spread[word] + 0.5) / (spread[word] + 0.5))
                 * times * (K1 + 1) / (times + length)
                 for word, times in own.items()
             }

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendflow.llm.expressions import let
 from lendflow.llm.license_signatures import SIGNATURES, STRENGTH, Signature
 
 #: Everything in ASCII but letters and digits parts words.
@@ -41,14 +42,9 @@ def _spaces(text: str) -> str:
     return f"(length({text}) - length(replace({text}, ' ', '')))"
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """SQL for ``body`` with ``value`` worked out once under ``name``."""
-    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
-
-
 #: SQL for the matches of signature ``s`` in the piece ``p``. The texts around the matches tell how many
 #: words stand before each.
-_MATCHES = _let(
+_MATCHES = let(
     "around",
     "named_struct('gaps', split(p.words, s.pattern, -1), 'values', regexp_extract_all(p.words, s.pattern, 0))",
     f"""transform(
@@ -69,7 +65,7 @@ def _detections(signatures: tuple[Signature, ...]) -> str:
     """SQL for the detections that start in the middle of the piece ``p``."""
     fitting = f"""filter({_signature_rows(signatures)},
         s -> contains(p.lower, s.hint) AND contains(p.lower, s.keyword))"""
-    return _let(
+    return let(
         "found",
         f"array_sort(flatten(transform({fitting}, s -> {_MATCHES})))",
         f"""transform(

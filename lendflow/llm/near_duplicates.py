@@ -158,7 +158,7 @@ def keep_one_per_group(
     )
 
     def matching(which: DataFrame, how: str) -> DataFrame:
-        same = F.col(id).eqNullSafe(which.id) & (F.xxhash64(text) == which.text_hash)
+        same = docs[id].eqNullSafe(which["id"]) & (F.xxhash64(docs[text]) == which["text_hash"])
         return docs.join(which, same, how)
 
     single = matching(members.where("not stays or copies > 1"), "left_anti")

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendflow.llm.expressions import let, totals_before
 from lendflow.session import shared_dir
 
 #: Expressions that take the leftmost, longest match without trying any start or length twice.
@@ -69,37 +70,49 @@ def _located(kind: str) -> str:
                      'after', left(next, {CONTEXT_CHARS})))"""
     pairs = f"""zip_with({gaps}, {kind}_values, (gap, value) -> named_struct(
         'size', gap.size, 'before', gap.before, 'after', gap.after, 'value', value))"""
-    return f"""filter(aggregate({pairs},
-        named_struct('at', 0L, 'hits', CAST(array() AS array<struct<
-            start: bigint, rank: int, end: bigint, kind: string, value: string, before: string,
-            after: string>>)),
-        (state, pair) -> named_struct(
-            'at', state.at + pair.size + length(pair.value),
-            'hits', concat(state.hits, array(named_struct(
-                'start', state.at + pair.size, 'rank', {KINDS.index(kind)},
-                'end', state.at + pair.size + length(pair.value), 'kind', '{kind}',
-                'value', pair.value, 'before', pair.before, 'after', pair.after)))),
-        state -> state.hits), hit -> {CHECKS[kind]})"""
+    hits = f"""zip_with(pairs, {totals_before("transform(pairs, p -> CAST(p.size + length(p.value) AS bigint))")},
+        (pair, at) -> named_struct(
+            'start', at + pair.size, 'rank', {KINDS.index(kind)}, 'end', at + pair.size + length(pair.value),
+            'kind', '{kind}', 'value', pair.value, 'before', pair.before, 'after', pair.after))"""
+    return f"filter({let('pairs', pairs, hits)}, hit -> {CHECKS[kind]})"
+
+
+def _blanked(kind: str) -> str:
+    """SQL for ``text`` with the checked matches of one kind overwritten; all places stay.
+
+    No identifier touches the sign that takes their room.
+    """
+    cover = f"if({CHECKS[kind].replace('hit.value', 'value')}, repeat('@', length(value)), value)"
+    gaps = f"split(text, r'{EXPRESSIONS[kind]}', -1)"
+    values = f"regexp_extract_all(text, r'{EXPRESSIONS[kind]}', 0)"
+    return f"array_join(zip_with({gaps}, {values}, (gap, value) -> concat(gap, coalesce({cover}, ''))), '')"
+
+
+def _matches(rows: DataFrame, kinds: tuple[str, ...], *kept: str) -> DataFrame:
+    """``rows`` with the gaps and values of each kind, which ``_located`` reads."""
+    return rows.select(
+        *kept,
+        *(F.split("text", EXPRESSIONS[kind], -1).alias(f"{kind}_gaps") for kind in kinds),
+        *(F.regexp_extract_all("text", F.lit(EXPRESSIONS[kind]), F.lit(0)).alias(f"{kind}_values") for kind in kinds),
+    )
 
 
 def locate(docs: DataFrame, id: str, text: str) -> DataFrame:
-    """``id, text_key, seeds, candidates``: checked matches, and other identifiers not among them."""
+    """``id, text_key, seeds, candidates``: checked matches, and other identifiers not among them.
+
+    The work grows with the length of a text, also where it holds matches by the hundred thousand.
+    """
     rows = docs.select(F.col(id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
-    found = rows.select(
-        "id",
-        F.md5("text").alias("text_key"),
-        *(F.split("text", expression, -1).alias(f"{kind}_gaps") for kind, expression in EXPRESSIONS.items()),
-        *(
-            F.regexp_extract_all("text", F.lit(expression), F.lit(0)).alias(f"{kind}_values")
-            for kind, expression in EXPRESSIONS.items()
-        ),
-    )
-    hits = found.selectExpr("id", "text_key", *(f"{_located(kind)} AS {kind}" for kind in KINDS))
-    seeds = hits.selectExpr(
-        "id", "text_key", f"array_sort(concat({', '.join(BASE_KINDS)})) AS seeds", "identifier"
-    )
-    apart = "NOT exists(seeds, seed -> seed.start < hit.end AND hit.start < seed.end)"
-    return seeds.selectExpr("id", "text_key", "seeds", f"filter(identifier, hit -> {apart}) AS candidates")
+    found = _matches(rows, BASE_KINDS, "id", "text")
+    seeds = found.selectExpr("id", "text", f"array_sort(concat({', '.join(map(_located, BASE_KINDS))})) AS seeds")
+    text_key = F.md5("text").alias("text_key")
+    for kind in BASE_KINDS:
+        held = f"exists(seeds, seed -> seed.kind = '{kind}')"
+        if kind == BASE_KINDS[0]:
+            seeds = seeds.select("id", text_key, "seeds", "text")
+        seeds = seeds.withColumn("text", F.expr(f"if({held}, {_blanked(kind)}, text)"))
+    others = _matches(seeds, KINDS[-1:], "id", "text_key", "seeds")
+    return others.selectExpr("id", "text_key", "seeds", f"{_located(KINDS[-1])} AS candidates")
 
 
 def confident_patterns(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:

@@ -19,6 +19,8 @@ MARK = "▁"
 GUARD = "\n"
 UNIT = re.compile(r" +[^ ]*")
 IMPOSSIBLE = -np.inf
+#: Pairs of pieces whose comparison is remembered; bounds a worker's memory.
+REMEMBERED = 1 << 16
 
 #: A piece's place: its start and end relative to a chunk's boundary.
 Place = tuple[int, int]
@@ -73,6 +75,8 @@ class PieceCodec:
         """Whether the two pieces, side by side, encode to themselves."""
         pair = (left, right)
         if pair not in self.apart:
+            if len(self.apart) >= REMEMBERED:
+                self.apart.clear()
             whole = self.encode_inside(left + right)
             self.apart[pair] = whole == self.encode_inside(left) + self.encode_inside(right) and all(
                 len(piece) == 1 or len(self.encode_inside(piece)) == 1 for piece in pair

@@ -94,10 +94,8 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text again."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = sentence_pieces.encode_documents(texts(spark, tables_dir), model)
-    decoded = sentence_pieces.decode_documents(encoded, model)
-    same = F.col("decoded_text") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), same.alias("decodes"))
+    encoded = sentence_pieces.encode_documents(texts(spark, tables_dir), model, check="decodes")
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "decodes")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,7 +192,7 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once strings of 400 bytes that repeat anywhere are removed."""
     left = repeated_text.remove_repeated_text(texts(spark, tables_dir), window=400)
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed")
 
 
 def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from lendflow.llm.batches import bound_batches
 from lendflow.llm.window_hashes import WindowHasher, mix, triggers
+from lendflow.sources.fs import remove_tree
 from lendflow.session import materialize, shared_dir
 
 WINDOW = 400
@@ -118,27 +119,37 @@ def cut_out(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
     return pieces.selectExpr("text_key", "base + place.start AS base", f"{piece} AS text")
 
 
-def repeated_phrases(texts: DataFrame, window: int) -> DataFrame:
-    """``text_key, start, windows``: runs of windows that occur more than once in the corpus."""
+def repeated_phrases(texts: DataFrame, window: int, folders: list[str]) -> DataFrame:
+    """``text_key, start, windows``: runs of windows that occur more than once in the corpus.
+
+    The folders that it reads are added to ``folders``. Repeated cores are written before they are joined, so
+    that Spark knows how many there are, and can split the rows of a very common one.
+    """
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        back, folder = materialize(df, name)
+        folders.append(folder)
+        return back
+
     found = []
     for share in CORE_SHARES:
         core = round(share * window)
         parsed = parse(texts, window, core)
-        cores = parsed.groupBy("core_hash").count().where("count > 1").select("core_hash")
+        cores = written(parsed.groupBy("core_hash").count().where("count > 1").select("core_hash"), "cores")
         known = parsed.join(cores, "core_hash", "left_semi")
         if core == window:  # every phrase is a window, and its core is all of it
             found.append(known.selectExpr("text_key", "base + start AS start", "windows"))
             break
-        known, _ = materialize(known, "phrases")
+        known = written(known, "phrases")
         example = F.min(F.struct("text_key", "base", "start", "windows")).alias("example")
         wholes = known.groupBy("core_hash", "phrase_hash").agg(F.count("*").alias("copies"), example)
         variants = wholes.groupBy("core_hash").agg(F.count("*").alias("variants"))
-        wholes, _ = materialize(wholes.join(variants, "core_hash"), "wholes")
+        wholes = written(wholes.join(variants, "core_hash"), "wholes")
         again = wholes.where("copies > 1").select("core_hash", "phrase_hash")
         same = known.join(again, ["core_hash", "phrase_hash"], "left_semi")
         found.append(same.selectExpr("text_key", "base + start AS start", "windows"))
         examples = wholes.where("variants > 1").select("example.*")
-        texts, _ = materialize(cut_out(texts, examples, window), "pieces")
+        texts = written(cut_out(texts, examples, window), "pieces")
     return reduce(DataFrame.unionByName, found)
 
 
@@ -173,12 +184,15 @@ def remove_repeated_text(
         F.lit(0).cast("long").alias("base"),
         F.coalesce(text, F.lit("")).cast("binary").alias("text"),
     )
-    places = (
-        repeated_phrases(rows.where(F.length("text") >= window), window)
-        .groupBy("text_key")
+    folders: list[str] = []
+    try:
+        repeated = repeated_phrases(rows.where(F.length("text") >= window), window, folders)
         # Copies of a text find the same places; a set keeps them from piling up.
-        .agg(F.collect_set(F.struct("start", "windows")).alias("places"))
-    )
+        places = repeated.groupBy("text_key").agg(F.collect_set(F.struct("start", "windows")).alias("places"))
+        places, _ = materialize(places, "repeated-places")
+    finally:
+        for folder in folders:
+            remove_tree(docs.sparkSession, folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -123,12 +123,7 @@ def scan_secrets(
     def compute(texts: list[bytes]) -> list[list]:
         if not scanners:
             scanners.append(Scanner(rules))
-        secrets, start, size = [], 0, 0
-        for position, value in enumerate(texts, 1):
-            size += len(value)
-            if size >= SEGMENT_BYTES or position == len(texts):
-                secrets += scanners[0].scan(texts[start:position])
-                start, size = position, 0
+        secrets = scanners[0].scan(texts)
         redacted = [
             redact(value.decode("utf-8", "replace"), own) if own else None
             for value, own in zip(texts, secrets, strict=True)
@@ -136,4 +131,4 @@ def scan_secrets(
         return [secrets, redacted]
 
     spans = "secrets array<struct<kind:string, start:long, end:long>>"
-    return annotate(docs, text, f"{spans}, redacted_text string", compute)
+    return annotate(docs, text, f"{spans}, redacted_text string", compute, segment_bytes=SEGMENT_BYTES)

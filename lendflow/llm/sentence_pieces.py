@@ -9,6 +9,7 @@ the library had encoded the whole text at once.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from lendflow.llm.batches import bound_batches
+from lendflow.llm.batches import SEGMENT_BYTES, bound_batches, segments
 from lendflow.llm.piece_lattice import MARK, PieceCodec, best_path
 
 CHUNK_CHARS = 1 << 15
@@ -31,56 +32,86 @@ PATHS = pa.schema([*_CHUNK, ("entry", pa.int32()), ("exit", pa.int32())])
 IDS = pa.schema([*_CHUNK, ("ids", pa.list_(pa.int32()))])
 
 
+#: The codec of this Python worker, by the digest of its model; workers outlive their tasks.
+_BUILT: dict[str, PieceCodec] = {}
+
+
 class SharedCodec:
     """A codec that every Python worker builds once from the broadcast model file."""
 
     def __init__(self, spark: SparkSession, model_path: str):
         with open(model_path, "rb") as file:
-            self.model = spark.sparkContext.broadcast(file.read())
-        self.codec: PieceCodec | None = None
-
-    def __getstate__(self) -> dict:
-        return {"model": self.model, "codec": None}
+            model = file.read()
+        self.digest = hashlib.sha256(model).hexdigest()
+        self.model = spark.sparkContext.broadcast(model)
 
     def get(self) -> PieceCodec:
-        if self.codec is None:
-            self.codec = PieceCodec(self.model.value)
-        return self.codec
+        if self.digest not in _BUILT:
+            codec = PieceCodec(self.model.value)
+            if codec.longest > CONTEXT:
+                raise ValueError(f"a piece has {codec.longest} characters, more than the {CONTEXT} around a chunk")
+            _BUILT.clear()
+            _BUILT[self.digest] = codec
+        return _BUILT[self.digest]
 
 
 def encode_documents(
-    docs: DataFrame, model_path: str, text: str = "text", chunk_chars: int = CHUNK_CHARS
+    docs: DataFrame, model_path: str, text: str = "text", chunk_chars: int = CHUNK_CHARS, check: str | None = None
 ) -> DataFrame:
     """``docs`` with ``piece_ids``, the ids of each text without begin or end marks.
 
-    NULL and empty texts have no ids. An input column named ``piece_ids`` is replaced. Texts
-    longer than ``chunk_chars`` take the chunked way; repeated ones are encoded once.
+    NULL and empty texts have no ids. With ``check``, a column of that name tells whether the ids decode
+    to the text again. Input columns of these names are replaced. Texts longer than ``chunk_chars`` take the
+    chunked way; repeated ones are encoded once.
     """
     bound_batches(docs)
-    docs = docs.drop("piece_ids")
+    docs = docs.drop("piece_ids", *([check] if check else []))
     codec = SharedCodec(docs.sparkSession, model_path)
     giant = F.coalesce(F.length(text) > chunk_chars, F.lit(False))
-    short = _encode_rows(docs.where(~giant), text, codec)
-    long = docs.where(giant).withColumn("text_key", F.sha2(text, 256))
-    chunks = _chunks(docs.where(giant), text, chunk_chars)
-    ids = _encode_chunks(chunks, codec)
-    return short.unionByName(long.join(ids, "text_key", "left").drop("text_key"))
+    short = _encode_rows(docs.where(~giant), text, codec, check)
+    ids = _encode_chunks(_chunks(docs.where(giant), text, chunk_chars), codec).alias("found")
+    same = F.sha2(F.col(f"own.`{text}`"), 256) == F.col("found.text_key")
+    long = docs.where(giant).alias("own").join(ids, same, "left").select("own.*", "found.piece_ids")
+    return short.unionByName(_check_rows(long, text, codec, check) if check else long)
 
 
-def _encode_rows(docs: DataFrame, text: str, codec: SharedCodec) -> DataFrame:
+def _encode_rows(docs: DataFrame, text: str, codec: SharedCodec, check: str | None) -> DataFrame:
     schema = StructType([*docs.schema.fields]).add("piece_ids", ArrayType(IntegerType()))
+    if check:
+        schema = schema.add(check, "boolean")
     position = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [value or "" for value in batch.column(position).to_pylist()]
-            offsets, ids = codec.get().encode(texts)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=schema.names)
+            for part in segments(batch, position, SEGMENT_BYTES):
+                texts = [value or "" for value in part.column(position).to_pylist()]
+                offsets, ids = codec.get().encode(texts)
+                found = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))]
+                if check:
+                    found.append(_decodes(codec, found[0], texts))
+                yield pa.RecordBatch.from_arrays([*part.columns, *found], names=schema.names)
 
     return docs.mapInArrow(run, schema)
 
 
+def _decodes(codec: SharedCodec, ids: pa.ListArray, texts: list[str]) -> pa.Array:
+    decoded = codec.get().decode([own or [] for own in ids.to_pylist()])
+    return pa.array([own == text for own, text in zip(decoded, texts, strict=True)], pa.bool_())
+
+
+def _check_rows(encoded: DataFrame, text: str, codec: SharedCodec, check: str) -> DataFrame:
+    schema = StructType([*encoded.schema.fields]).add(check, "boolean")
+    position = encoded.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in segments(batch, position, SEGMENT_BYTES):
+                same = _decodes(codec, part.column(part.num_columns - 1), part.column(position).to_pylist())
+                yield pa.RecordBatch.from_arrays([*part.columns, same], names=schema.names)
+
+    return encoded.mapInArrow(run, schema)
+
+
 def _chunks(docs: DataFrame, text: str, size: int) -> DataFrame:
     """Chunks of the marked text with what surrounds them: ``begin`` and ``end`` bound the chunk."""
     marked = F.concat(F.lit(MARK), F.translate(text, " ", MARK))

@@ -28,6 +28,10 @@ PRE_TOKEN = regex.compile(
 ENCODED_AT_ONCE = 4096
 
 
+#: Bytes of text whose distinct pre-tokens are counted once.
+COUNTED_TOGETHER = 8 << 20
+
+
 class TokenCounter:
     """Counts the tokens of texts with a byte-level BPE tokenizer, given as its JSON file's text."""
 
@@ -84,4 +88,4 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
         counts = counters[0].count([value.decode("utf-8", "replace") for value in texts])
         return [[len(value) for value in texts], counts]
 
-    return annotate(docs, text, "n_bytes long, n_tokens long", compute)
+    return annotate(docs, text, "n_bytes long, n_tokens long", compute, segment_bytes=COUNTED_TOGETHER)

@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from lendflow.llm import near_duplicates, personal_data, repeated_text, url_filter
@@ -227,3 +228,57 @@ def test_article_keeps_all_its_parts(spark):
     whole = f"{lead} {text}".strip()
     assert [texts[url] for url in pages] == [whole, whole, f"{text}{text}".strip(), whole]
     assert texts["http://c.example/2"] == text.strip()
+
+
+def test_article_drops_marked_paragraphs_and_nothing_else(spark):
+    text = "Words of the article. " * 30
+    pages = {
+        f"<body><div class=content><div class=lead>A short lead.</div><div class=text>{text}</div></div>": f"A short lead. {text}",
+        "<body><article><a href=x>All of it is a link</a></article><p>Imprint": "All of it is a link",
+        f"<article><p class='cookie-notice'>We use cookies<p>{text}<p class=advert>Buy</p>End</article>": f"{text}End",
+        f"<article><ul><li class=ad>Buy<li>{text}</ul>an <b class=header>important</b> word</article>": f"{text}an important word",
+        f"<article>{text}<span class=ad>Buy now</span> and more</article>": f"{text} and more",
+    }
+    rows = [(f"http://h{i}.example/", page, "x", "y") for i, page in enumerate(pages)]
+    docs = spark.createDataFrame(rows, "url string, html string, winning_host string, packed_page string")
+    found = extract_articles(docs).collect()
+    assert {row.html: row.article_text for row in found} == {p: " ".join(t.split()) for p, t in pages.items()}
+    assert {(row.winning_host, row.packed_page) for row in found} == {("x", "y")}
+
+
+def test_a_log_full_of_addresses_takes_seconds(spark):
+    # Made-up log lines, each with an address, a date that is none, and a number without a format.
+    lines = [f"10.{i % 200}.3.{i % 250} id 77{i:06d}" for i in range(30_000)]
+    (row,) = personal_data.find_personal_data(frame(spark, ["\n".join(lines)])).collect()
+    at, expected = 0, []
+    for line in lines:
+        expected.append((at, at + line.index(" ")))
+        at += len(line) + 1
+    assert [(s.start, s.end) for s in row.spans if s.kind == "ip"] == expected
+
+
+def test_groups_may_have_any_id_column(spark):
+    docs = spark.createDataFrame([(2, "a b c", 1), (1, "a b c", 2), (3, "x y", 3)], "id long, text string, text_hash long")
+    assert sorted(row.id for row in near_duplicates.keep_one_per_group(docs, id="id").collect()) == [1, 3]
+
+
+def test_groups_match_a_plain_search(spark):
+    random.seed(9)
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(random.choices(words, k=60)) for _ in range(12)] + [None, "", "A  b", "a b"]
+    for text in texts[:12]:
+        texts += [text.replace("w1 ", "v "), text + " end", text.upper()]
+    prints = [_plain_print(text or "") for text in texts]
+    least = list(range(len(texts)))
+    for _ in texts:
+        least = [min(least[j] for j, q in enumerate(prints) if (p ^ q).bit_count() <= 3) for p in prints]
+    rows = near_duplicates.near_duplicate_groups(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [(int(row.fingerprint, 16), row.component_id) for row in rows] == list(zip(prints, least, strict=True))
+
+
+def _plain_print(text):
+    lowered = text.translate({i: i + 32 for i in range(65, 91)})
+    own = re.findall(r"[^\x20\x09-\x0D]+", lowered)
+    shingles = [" ".join(own[i : i + 3]) for i in range(max(1, len(own) - 2))] if own else []
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))

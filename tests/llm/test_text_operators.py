@@ -155,3 +155,30 @@ def test_pieces_equal_the_library_at_any_chunk_size_and_decode(spark):
         for row in rows:
             assert row.piece_ids == library.encode(row.text or "")
             assert row.decoded_text == (row.text or "").replace("▁", " ")
+
+
+def test_items_are_found_alike_in_one_group_and_in_many(spark):
+    random.seed(12)
+    words = [f"w{i}" for i in range(80)]
+    items = [(i, " ".join(random.choices(words, k=random.randint(4, 20))), None) for i in range(60)]
+    texts = [" ".join([*random.choices(words, k=60), question, *random.choices(words, k=40)]) for _, question, _ in items]
+    texts += [" ".join(question.split()[:-2] + ["other"]) for _, question, _ in items] + [None, ""]
+    table = spark.createDataFrame(items, "item long, question string, answer string")
+    found = []
+    for size in (1 << 20, 1000):
+        limits = decontamination.MatchLimits(index_bytes=size, score=0.6)
+        rows = decontamination.find_benchmark_items(frame(spark, texts), table, limits=limits).collect()
+        found.append({row.doc_id: {leak.item: (round(leak.score, 9), leak.passage_start) for leak in row.leaks} for row in rows})
+    assert found[0] == found[1]
+    assert all(i in found[0][i] for i in range(60))
+
+
+def test_encoded_texts_keep_columns_with_clashing_names(spark):
+    if not TOKENIZERS:
+        pytest.skip("TOKENIZER_DIR is not set")
+    rows = [("short one", "a", 1), ("a long text " * 20, "b", 2), (None, "c", 3), ("a long text " * 20, "b", 2)]
+    docs = spark.createDataFrame(rows, "text string, text_key string, chunk_no int")
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    found = sentence_pieces.encode_documents(docs, path, chunk_chars=50, check="decodes").collect()
+    assert sorted((row.text or "", row.text_key, row.chunk_no) for row in found) == sorted((t or "", *r) for t, *r in rows)
+    assert all(row.decodes for row in found)
