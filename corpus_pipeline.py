@@ -15,8 +15,9 @@ from lendflow.llm.decontamination import find_benchmark_items
 from lendflow.llm.near_duplicates import keep_one_per_group
 from lendflow.llm.quality_rules import apply_quality_rules
 from lendflow.llm.secret_scan import scan_secrets
-from lendflow.llm.sentence_pieces import decode_documents, encode_documents
+from lendflow.llm.sentence_pieces import encode_documents
 from lendflow.session import materialize
+from lendflow.sources.fs import remove_tree
 
 
 def with_text(docs: DataFrame, text: str) -> DataFrame:
@@ -50,11 +51,8 @@ def secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 def encoding(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text again."""
     model = queries.tokenizer_file("piece_bpe_32k.model")
-    decoded = decode_documents(encode_documents(docs, model), model)
-    same = F.col("decoded_text") == F.coalesce("text", F.lit(""))
-    return decoded.select(
-        "doc_id", "lang", "source", F.size("piece_ids").alias("n_pieces"), "piece_ids", same.alias("decodes")
-    )
+    encoded = encode_documents(docs, model, check="decodes")
+    return encoded.select("doc_id", "lang", "source", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decodes")
 
 
 STAGES = [
@@ -67,8 +65,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over ``documents``; the last one's result is returned unwritten."""
-    docs = queries.table(spark, tables_dir, "documents")
+    """All stages over ``documents``; the last one's result is returned unwritten.
+
+    What a stage has written is removed once the next one is done with it. The last stage reads its
+    input when its result is used, so that folder stays.
+    """
+    docs, folder = queries.table(spark, tables_dir, "documents"), None
     for name, stage in STAGES[:-1]:
-        docs, _ = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        docs, written = materialize(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        if folder:
+            remove_tree(spark, folder)
+        folder = written
     return STAGES[-1][1](spark, docs, tables_dir)
