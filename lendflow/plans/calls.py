@@ -6,7 +6,7 @@ current only after the write succeeded, so a failed job leaves the earlier table
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.operators.calls import (
@@ -21,7 +21,7 @@ from lendflow.operators.calls import (
     validate_call_updates,
 )
 from lendflow.schemas import CALL_COLUMNS, CALL_KEY, CALLS
-from lendflow.session import materialize
+from lendflow.session import materialize, shared_dir
 from lendflow.sources.fs import remove_tree
 from lendflow.sources.files import literal_rows, read_csv_text, write_csv, write_parquet
 from lendflow.sources.versioned import VersionedTable
@@ -122,3 +122,56 @@ def export_calls(spark: SparkSession, table_root: str, out: str) -> DataFrame:
     write_csv(calls_as_text(VersionedTable(table_root, CALLS).read(spark)), out)
     back = read_csv_text(spark, out, CALL_COLUMNS, multiline=True)
     return back.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CALL_COLUMNS])
+
+
+class ExportMismatchError(RuntimeError):
+    """The exported files do not hold the rows of the table."""
+
+
+def row_checksum(columns: list[str]) -> Column:
+    """Sum of the rows' hashes, NULL read as empty text: it depends on every row, but not on their order."""
+    row = F.xxhash64(*(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns))
+    return F.coalesce(F.sum(row.cast("decimal(20,0)")), F.lit(0)).cast("string")
+
+
+def exported_files(spark: SparkSession, out: str) -> DataFrame:
+    """``file_name, rows, checksum`` of every file of a calls export."""
+    rows = read_csv_text(spark, out, CALL_COLUMNS, multiline=True).select("*", "_metadata.file_name")
+    return rows.groupBy("file_name").agg(F.count("*").alias("rows"), row_checksum(CALL_COLUMNS).alias("checksum"))
+
+
+def export_calls_with_manifest(spark: SparkSession, table_root: str, out: str, manifest_out: str) -> DataFrame:
+    """Export the calls table and write a manifest of its files; returns the manifest.
+
+    The manifest has one row per file with its row count and checksum. Their totals must equal those of the
+    table itself; otherwise the export is refused and no manifest is written.
+    """
+    table = calls_as_text(VersionedTable(table_root, CALLS).read(spark))
+    write_csv(table, out)
+    shared_dir(spark)
+    files = exported_files(spark, out).checkpoint()
+    expected = table.agg(F.count("*"), row_checksum(CALL_COLUMNS)).first()
+    total = F.coalesce(F.sum(F.col("checksum").cast("decimal(38,0)")), F.lit(0)).cast("string")
+    written = files.agg(F.coalesce(F.sum("rows"), F.lit(0)), total).first()
+    if tuple(written) != tuple(expected):
+        raise ExportMismatchError(f"{out} holds {written[0]} rows, the table {expected[0]}, or their values differ")
+    write_csv(files, manifest_out)
+    return files
+
+
+def check_export(spark: SparkSession, out: str, manifest: DataFrame) -> DataFrame:
+    """The files of a received export that differ from its manifest: ``file_name, problem``.
+
+    ``problem`` is missing_file, unknown_file, lost_rows, extra_rows or changed_rows. A file that lost some rows and
+    gained as many counts as changed.
+    """
+    found = exported_files(spark, out).select("file_name", F.col("rows").alias("_rows"), F.col("checksum").alias("_sum"))
+    both = manifest.join(found, "file_name", "full_outer")
+    problem = (
+        F.when(F.col("_rows").isNull(), "missing_file")
+        .when(F.col("rows").isNull(), "unknown_file")
+        .when(F.col("_rows") < F.col("rows").cast("long"), "lost_rows")
+        .when(F.col("_rows") > F.col("rows").cast("long"), "extra_rows")
+        .when(F.col("_sum") != F.col("checksum"), "changed_rows")
+    )
+    return both.select("file_name", problem.alias("problem")).where("problem IS NOT NULL")

@@ -88,6 +88,13 @@ def export_calls_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.export_calls(spark, root, scratch_dir(spark, "calls_export"))
 
 
+def calls_export_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and checksum of every file of the calls export, for its receiver to check."""
+    root = _applied_root(spark, tables_dir)[0]
+    run = scratch_dir(spark, "calls_export")
+    return jobs.export_calls_with_manifest(spark, root, f"{run}/calls", f"{run}/manifest")
+
+
 def call_load_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, before, after = _applied_root(spark, tables_dir)
     return ops.table_diff(before, after, CALL_KEY)
