@@ -125,12 +125,12 @@ WANTED = {
         """anderson bennett carter donovan ellison fitzgerald gallagher henderson ibrahim johansson kowalski lindqvist
         martinez nakamura oliveira petersen rosenberg schneider thompson underwood vandenberg whitaker yamamoto
         birmingham copenhagen edinburgh florence granada hamburg istanbul johannesburg kensington lisbon
-        manchester nottingham portland rotterdam stockholm toronto valencia wellington attention nation station
-        relation motion notion question tradition together another weather leather brother feather northern
-        southern thousand thunder throne thread through thought without within something nothing everything
-        morning evening building meeting reading writing painting interest forest harvest honest greatest
-        moment parent present student payment current different important able table stable double bubble
-        possible valuable station-road riverside hillside bridge orange silver copper winter summer autumn
+        manchester nottingham portland rotterdam stockholm toronto valencia wellington acorn anchor apricot
+        bicycle biscuit camera canvas cedar compass crystal dolphin dragonfly elephant emerald falcon fiddle
+        glacier hazelnut iceberg jasmine juniper kettle lagoon lemon lighthouse magnet marble needle nutmeg
+        octopus olive paddle parrot pebble pepper quilt rabbit raven ribbon saddle sapphire shepherd squirrel
+        telescope tulip turtle umbrella velvet violin walnut willow zebra riverside hillside bridge orange
+        silver copper winter summer autumn
         spring water stone mountain island valley meadow orchard lantern candle window kitchen basket button
         pencil paper letter number picture mirror pocket blanket garden carpet ladder hammer engine wheel""",
         "/home /info /archive /team /notes",
@@ -139,7 +139,7 @@ WANTED = {
 #: Parts of URLs that tell nothing about a site.
 SUBDOMAINS = ("", "www.", "", "m.", "blog.")
 ENDINGS = ".com .net .org .info .de .co.uk .biz .eu .hosting.com .pages.net .sites.org".split()
-PLAIN_PATHS = "/ /index.html /en/12 /de/7 /fr/301 /es/45 /about /page/3 /a/b/1234 /item-56.html /x.php /2020/1".split()
+PLAIN_PATHS = "/ /index.html /about /faq /search /user/88 /tag/blue /page/3 /a/b/1234 /item-56.html /x.php /2020/1".split()
 #: URLs made of each name. Every other one has a path of the site's kind.
 URLS_PER_NAME = 8
 
