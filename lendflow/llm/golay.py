@@ -1,9 +1,9 @@
-"""Fuzzy keys from the binary Golay code, for finding words that differ in one bit.
+"""Fuzzy keys from the binary Golay code, for finding words that differ in a few bits.
 
 The code's 4,096 codewords of 23 bits lie so that every 23-bit word is within three bits of
-exactly one of them. A word's key is the number of that codeword. A neighbour one bit away has
-either the same key or one of a few others, so looking up all keys of a word's one-bit
-neighbourhood finds every stored word that differs from it in at most one bit.
+exactly one of them. A word's key is the number of that codeword. Words a few bits away have the
+same key or one of a few others. As the code is linear, the differences between these keys and the
+word's own depend only on the word's syndrome, so they are read from a small table.
 """
 
 from __future__ import annotations
@@ -40,13 +40,30 @@ def _tables() -> tuple[np.ndarray, np.ndarray]:
 UPPER_SYNDROMES, ERRORS = _tables()
 
 
+def _syndromes(words: np.ndarray) -> np.ndarray:
+    return UPPER_SYNDROMES[words >> PARITY_BITS] ^ (words & ((1 << PARITY_BITS) - 1))
+
+
 def nearest_codeword(words: np.ndarray) -> np.ndarray:
     """The number (0..4095) of the one codeword within three bits of each 23-bit word."""
-    syndromes = UPPER_SYNDROMES[words >> PARITY_BITS] ^ (words & ((1 << PARITY_BITS) - 1))
-    return (words ^ ERRORS[syndromes]) >> PARITY_BITS
+    return (words ^ ERRORS[_syndromes(words)]) >> PARITY_BITS
+
+
+class KeySteps:
+    """What turns a word's key into the other keys within ``bits`` flips of its lowest ``width`` bits."""
 
+    def __init__(self, width: int, bits: int):
+        flips = np.array(
+            [sum(1 << b for b in c) for n in range(1, bits + 1) for c in combinations(range(width), n)],
+            np.uint32,
+        )
+        own = np.arange(1 << PARITY_BITS, dtype=np.uint32)[:, None]
+        reached = flips ^ ERRORS[own] ^ ERRORS[own ^ _syndromes(flips)]
+        steps = [np.setdiff1d(row, 0) for row in reached >> PARITY_BITS]
+        self.table = np.zeros((len(steps), max(map(len, steps))), np.int64)
+        for row, values in zip(self.table, steps, strict=True):
+            row[: len(values)] = values
 
-def neighbour_codewords(words: np.ndarray) -> np.ndarray:
-    """Keys of each word and of its 23 one-bit neighbours, one row per word, repeats included."""
-    flips = np.array([0, *(1 << bit for bit in range(LENGTH))], np.uint32)
-    return nearest_codeword(words[:, None] ^ flips[None, :])
+    def __call__(self, words: np.ndarray) -> np.ndarray:
+        """One row per word: each number to XOR its key with, once, then zeros."""
+        return self.table[_syndromes(words)]

@@ -1,10 +1,12 @@
 """Near-duplicate documents: SimHash fingerprints linked through fuzzy Golay-code keys.
 
-Two fingerprints of 64 bits that differ in at most three are cut into three segments. Three
-errors cannot spoil two segments with two errors each, so at least two segments differ in one
-bit or none. Each fingerprint is stored under the nearest codewords of every pair of segments
-(three keys) and looks up the codewords of all one-bit neighbours of the pair (about 85 keys). The
-join of both meets every link, and each candidate is verified by its exact distance.
+A fingerprint of 64 bits is cut into three segments, and the numbers of the codewords nearest to
+them make one key of 36 bits. Between two fingerprints that differ in at most three bits lies a
+word one bit or less from the one and two bits or less from the other. So each fingerprint is
+stored under the keys of all words within one bit (about 14) and looks up those of all words within
+two (about 120): errors spread over the segments leave at most two in any. The join of both meets
+every link, and each candidate is verified by its exact distance. Unrelated fingerprints rarely
+share a key of 36 bits, so candidates stay few in a corpus of billions.
 
 Exact copies share a fingerprint and collapse into one row before the join.
 """
@@ -12,6 +14,7 @@ Exact copies share a fingerprint and collapse into one row before the join.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +24,16 @@ from pyspark.sql import functions as F
 from lendflow.llm.batches import annotate
 from lendflow.llm.components import connected_components
 from lendflow.llm.fingerprints import simhash
-from lendflow.llm.golay import nearest_codeword, neighbour_codewords
+from lendflow.llm.golay import KeySteps, nearest_codeword
 from lendflow.session import shared_dir
 
 MOST_BITS = 3
 #: Width and lowest bit of the three segments.
 SEGMENTS = ((22, 42), (21, 21), (21, 0))
-SEGMENT_PAIRS = ((0, 1), (0, 2), (1, 2))
-#: A word and its one-bit neighbours have at most six nearest codewords.
-NEIGHBOUR_KEYS = 6
+#: Place of each segment's codeword number in the key.
+SHIFTS = (24, 12, 0)
+ONE_BIT = [KeySteps(width, 1) for width, _ in SEGMENTS]
+TWO_BITS = [KeySteps(width, 2) for width, _ in SEGMENTS]
 #: Fingerprints whose keys are made at once; bounds a worker's memory.
 BLOCK = 4096
 
@@ -41,31 +45,37 @@ def _segments(prints: np.ndarray) -> list[np.ndarray]:
     ]
 
 
+def _keys(segments: list[np.ndarray], steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """``(key, position)``: each fingerprint's own key, and that key changed by each of its steps."""
+    own = sum(
+        nearest_codeword(segment).astype(np.int64) << shift
+        for segment, shift in zip(segments, SHIFTS, strict=True)
+    )
+    changes = np.concatenate([np.zeros((len(own), 1), np.int64), *steps], axis=1)
+    used = changes != 0
+    used[:, 0] = True
+    return (own[:, None] ^ changes)[used], np.nonzero(used)[0]
+
+
+def _steps(segments: list[np.ndarray], makers: list[KeySteps]) -> list[np.ndarray]:
+    return [make(part) << shift for make, part, shift in zip(makers, segments, SHIFTS, strict=True)]
+
+
 def stored_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(key, position)``: one key for each pair of segments of each fingerprint."""
-    codes = [nearest_codeword(segment).astype(np.int64) for segment in _segments(prints)]
-    keys = [(pair << 24) | codes[a] << 12 | codes[b] for pair, (a, b) in enumerate(SEGMENT_PAIRS)]
-    return np.concatenate(keys), np.tile(np.arange(len(prints)), len(SEGMENT_PAIRS))
+    """``(key, position)``: the keys of all words within one bit of each fingerprint."""
+    segments = _segments(prints)
+    return _keys(segments, _steps(segments, ONE_BIT))
 
 
 def lookup_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(key, position)``: all keys under which a fingerprint within three bits is stored."""
-    rows = np.arange(len(prints))
-    codes = []
-    for segment in _segments(prints):
-        near = np.sort(neighbour_codewords(segment).astype(np.int64), axis=1)
-        new = np.ones(near.shape, bool)
-        new[:, 1:] = near[:, 1:] != near[:, :-1]
-        own = np.full((len(prints), NEIGHBOUR_KEYS), -1, np.int64)
-        own[np.nonzero(new)[0], (np.cumsum(new, axis=1) - 1)[new]] = near[new]
-        codes.append(own)
-    keys, positions = [], []
-    for pair, (a, b) in enumerate(SEGMENT_PAIRS):
-        both = (codes[a] >= 0)[:, :, None] & (codes[b] >= 0)[:, None, :]
-        key = (pair << 24) | codes[a][:, :, None] << 12 | codes[b][:, None, :]
-        keys.append(key[both])
-        positions.append(np.broadcast_to(rows[:, None, None], both.shape)[both])
-    return np.concatenate(keys), np.concatenate(positions)
+    """``(key, position)``: the keys of all words within two bits of each fingerprint."""
+    segments = _segments(prints)
+    single = _steps(segments, ONE_BIT)
+    spread = []
+    for first, second in combinations(single, 2):
+        both = (first != 0)[:, :, None] & (second != 0)[:, None, :]
+        spread.append(((first[:, :, None] ^ second[:, None, :]) * both).reshape(len(prints), -1))
+    return _keys(segments, _steps(segments, TWO_BITS) + spread)
 
 
 def _with_keys(prints: DataFrame, make_keys) -> DataFrame:
@@ -78,10 +88,10 @@ def _with_keys(prints: DataFrame, make_keys) -> DataFrame:
                 block = values[start : start + BLOCK]
                 keys, positions = make_keys(block.view(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.astype(np.int32)), pa.array(block[positions])], ["key", "print"]
+                    [pa.array(keys), pa.array(block[positions])], ["key", "print"]
                 )
 
-    return prints.mapInArrow(run, "key int, print long")
+    return prints.mapInArrow(run, "key long, print long")
 
 
 def link_fingerprints(prints: DataFrame, max_bits: int = MOST_BITS) -> DataFrame:

@@ -19,7 +19,7 @@ from lendflow.llm import near_duplicates, personal_data, repeated_text, url_filt
 from lendflow.llm.article_text import extract_articles
 from lendflow.llm.components import connected_components
 from lendflow.llm.fingerprints import simhash
-from lendflow.llm.golay import nearest_codeword, neighbour_codewords
+from lendflow.llm.golay import KeySteps, nearest_codeword
 from lendflow.llm.labelled_urls import labelled_urls
 from lendflow.llm.queries import judged_urls
 from lendflow.llm.url_filter import UrlRule
@@ -30,11 +30,32 @@ def frame(spark, texts, ids=None):
     return spark.createDataFrame(rows, "doc_id long, text string")
 
 
-def test_every_word_shares_a_key_with_its_neighbours():
-    words = np.random.default_rng(0).integers(0, 1 << 23, 2000).astype(np.uint32)
-    flipped = words ^ (1 << np.random.default_rng(1).integers(0, 23, 2000)).astype(np.uint32)
-    stored = nearest_codeword(flipped)
-    assert (neighbour_codewords(words) == stored[:, None]).any(axis=1).all()
+def test_steps_lead_to_the_keys_of_all_words_nearby():
+    for word in np.random.default_rng(0).integers(0, 1 << 21, 40).astype(np.uint32):
+        near = [word ^ (1 << a) ^ (1 << b) for a in range(21) for b in range(a)]
+        near += [word ^ (1 << a) for a in range(21)]
+        own = nearest_codeword(np.array([word]))
+        keys = (own[:, None] ^ KeySteps(21, 2)(np.array([word])))[0]
+        assert set(keys) | set(own) == set(nearest_codeword(np.array(near, np.uint32))) | set(own)
+
+
+def test_unrelated_fingerprints_rarely_meet():
+    """Fingerprints within three bits always share a key; of unrelated ones, few ever do."""
+    rng = np.random.default_rng(2)
+    prints = rng.integers(0, 1 << 63, 20_000).astype(np.uint64)
+    flips = np.zeros_like(prints)
+    for _ in range(3):
+        flips ^= np.uint64(1) << rng.integers(0, 64, len(prints)).astype(np.uint64)
+    keys, rows = near_duplicates.lookup_keys(prints)
+    assert len(keys) < 140 * len(prints)
+    stored, owners = near_duplicates.stored_keys(prints ^ flips)
+    order = np.argsort(stored)
+    stored, owners = stored[order], owners[order]
+    first, last = (np.searchsorted(stored, keys, side) for side in ("left", "right"))
+    hit = np.repeat(rows, last - first)
+    places = np.concatenate([np.arange(a, b) for a, b in zip(first, last, strict=True) if a < b])
+    assert set(hit[owners[places] == hit]) == set(range(len(prints)))
+    assert (owners[places] != hit).sum() < len(prints)
 
 
 def test_fingerprints_within_three_bits_are_linked(spark):
