@@ -1,4 +1,4 @@
-"""Credit application jobs: the four reports, the quarantine and the CSV export."""
+"""Credit application jobs: reports, quarantine, CSV export, customer summaries and anonymous release."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendflow.operators.activity import daily_customer_summaries
 from lendflow.operators.applications import (
     CREDIT_REPORTS,
     REPORT_KEYS,
@@ -15,6 +16,7 @@ from lendflow.operators.applications import (
     rejected_applications,
     report_from_stack,
 )
+from lendflow.operators.release import anonymous_applications
 from lendflow.session import shared_dir
 from lendflow.sources.files import read_csv, write_csv, write_parquet
 
@@ -95,3 +97,15 @@ def export_applications_csv(raw: DataFrame, out: str) -> DataFrame:
     write_csv(raw, out)
     back = read_csv(raw.sparkSession, out, multiline=True)
     return back.select(*raw.columns)
+
+
+def store_customer_summaries(raw: DataFrame, out: str) -> DataFrame:
+    """Write one customer summary per region and day to ``out``, replacing earlier ones."""
+    write_parquet(daily_customer_summaries(clean_applications(raw)), out)
+    return raw.sparkSession.read.parquet(out)
+
+
+def release_applications(raw: DataFrame, out: str, secret: bytes) -> DataFrame:
+    """Write the cleaned applications without ids to ``out``, replacing an earlier release."""
+    write_parquet(anonymous_applications(clean_applications(raw), secret), out)
+    return raw.sparkSession.read.parquet(out)

@@ -7,10 +7,12 @@ them in DuckDB and compare.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendflow.operators import applications as ops
-from lendflow.operators import model, risk
+from lendflow.operators import activity, model, risk
 from lendflow.plans import credit
 from lendflow.queries.tables import raw_table
 from lendflow.session import scratch_dir, use_utc
@@ -114,6 +116,22 @@ def approval_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.approval_model(_clean(spark, tables_dir))
 
 
+def weekly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = scratch_dir(spark, "customer_summaries")
+    return activity.recently_active_customers(credit.store_customer_summaries(_raw(spark, tables_dir), out))
+
+
+def processing_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.processing_load(_clean(spark, tables_dir))
+
+
+def anonymous_applications(spark: SparkSession, tables_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Without a secret, one is drawn for this run, and no other release can be linked with it."""
+    out = scratch_dir(spark, "anonymous_applications")
+    return credit.release_applications(_raw(spark, tables_dir), out, secret or secrets.token_bytes(32))
+
+
+
 # The same results in SQL, over a view named credit_applications.
 
 CLEAN_APPLICATIONS_SQL = """
@@ -293,3 +311,48 @@ FROM reviewed r LEFT JOIN decided d
   AND d.requested_amount <= 2 * r.requested_amount::BIGINT
 GROUP BY r.n, r.application_id, r.product_type, r.credit_score, r.requested_amount
 """
+
+# The exact number of customers, which the query estimates.
+WEEKLY_CUSTOMERS_SQL = f"""
+WITH clean AS (SELECT *, CAST(event_time AS DATE) AS day FROM ({CLEAN_APPLICATIONS_SQL})),
+days AS (SELECT DISTINCT region_code, day FROM clean)
+SELECT d.region_code, d.day, count(*) AS applications_count, count(DISTINCT c.customer_id) AS customers
+FROM days d JOIN clean c
+  ON c.region_code IS NOT DISTINCT FROM d.region_code AND c.day BETWEEN d.day - 6 AND d.day
+GROUP BY d.region_code, d.day
+"""
+
+PROCESSING_LOAD_SQL = f"""
+WITH spans AS (
+  SELECT channel, event_time AS first, event_time + to_seconds(processing_time_sec) AS last
+  FROM (SELECT DISTINCT * FROM ({CLEAN_APPLICATIONS_SQL}) WHERE processing_time_sec > 0)),
+hours AS (
+  SELECT *, unnest(generate_series(date_trunc('hour', first), last - INTERVAL 1 MICROSECOND,
+    INTERVAL 1 HOUR)) AS hour FROM spans),
+pieces AS (
+  SELECT channel, hour, first >= hour AS starts, greatest(first, hour) AS since,
+    least(last, hour + INTERVAL 1 HOUR) AS until FROM hours),
+steps AS (
+  SELECT channel, hour, since AS moment, 1 AS step FROM pieces
+  UNION ALL SELECT channel, hour, until, -1 FROM pieces),
+loads AS (
+  SELECT channel, hour, sum(step) OVER (PARTITION BY channel, hour ORDER BY moment, step) AS load FROM steps),
+peaks AS (SELECT channel, hour, max(load)::BIGINT AS peak FROM loads GROUP BY channel, hour)
+SELECT p.channel, p.hour, count(*) FILTER (WHERE starts) AS started, any_value(peak) AS peak,
+  sum(epoch_us(until) - epoch_us(since)) / 3600000000 AS mean_load
+FROM pieces p JOIN peaks k ON p.channel IS NOT DISTINCT FROM k.channel AND p.hour = k.hour
+GROUP BY p.channel, p.hour
+"""
+
+# The released rows, with the ids that the release replaces.
+RELEASED_APPLICATIONS_SQL = f"""
+WITH clean AS ({CLEAN_APPLICATIONS_SQL}),
+shared AS (
+  SELECT region_code, product_type, term_months, channel FROM clean
+  GROUP BY ALL HAVING count(DISTINCT customer_id) >= 5)
+SELECT c.customer_id, c.region_code, c.product_type, c.term_months, c.channel, c.credit_score,
+  c.requested_amount, c.decision_status
+FROM clean c JOIN shared s ON c.region_code IS NOT DISTINCT FROM s.region_code
+  AND c.product_type IS NOT DISTINCT FROM s.product_type
+  AND c.term_months IS NOT DISTINCT FROM s.term_months AND c.channel IS NOT DISTINCT FROM s.channel
+"""

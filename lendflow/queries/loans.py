@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lendflow.operators import loans as ops
+from lendflow.operators import portfolio
 from lendflow.operators.schema_drift import known_paths, schema_drift
 from lendflow.plans import loans as jobs
 from lendflow.plans.loan_increments import IncrementalLoans
@@ -154,6 +155,10 @@ def loan_decision_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.loan_decision_latency(_records(spark, tables_dir))
 
 
+def loan_portfolio_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portfolio.loan_portfolio_by_day(_records(spark, tables_dir))
+
+
 def loan_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     out = scratch_dir(spark, "loan_batch")
@@ -456,6 +461,20 @@ SELECT decision_status, count(*) AS applications, sum(messages)::BIGINT AS messa
 FROM per_app GROUP BY decision_status
 """
 
+LOAN_PORTFOLIO_BY_DAY_SQL = f"""
+WITH readable AS (
+  SELECT *, CAST(log_time AS DATE) AS log_day FROM ({DECODED_LOAN_MESSAGES_SQL})
+  WHERE NOT corrupt AND application_id IS NOT NULL),
+days AS (
+  SELECT CAST(unnest(generate_series(min(log_day), max(log_day), INTERVAL 1 DAY)) AS DATE) AS day FROM readable),
+standing AS (
+  SELECT day, application_id, decision_status, amount FROM days JOIN readable ON log_day <= day
+  QUALIFY row_number() OVER (PARTITION BY day, application_id
+    ORDER BY log_time DESC, topic_partition DESC, log_offset DESC) = 1)
+SELECT day, decision_status, count(*) AS applications, sum(amount)::BIGINT AS total_amount
+FROM standing GROUP BY day, decision_status
+"""
+
 LOAN_INCREMENTAL_SQL = f"""
 WITH ends AS (
   SELECT topic, topic_partition, min(log_offset) AS first_late FROM loan_messages

@@ -24,6 +24,7 @@ CASES = {
     "daily_application_volume": (q.daily_application_volume, q.DAILY_APPLICATION_VOLUME_SQL),
     "application_bursts": (q.application_bursts, q.APPLICATION_BURSTS_SQL),
     "manual_review_peers": (q.manual_review_peers, q.MANUAL_REVIEW_PEERS_SQL),
+    "processing_load": (q.processing_load, q.PROCESSING_LOAD_SQL),
     "applications_csv_roundtrip": (q.applications_csv_roundtrip, q.APPLICATIONS_CSV_ROUNDTRIP_SQL),
 }
 

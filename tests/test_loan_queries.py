@@ -28,6 +28,7 @@ CASES = {
     "submission_day_counts": (q.submission_day_counts, q.SUBMISSION_DAY_COUNTS_SQL),
     "customer_loan_exposure": (q.customer_loan_exposure, q.CUSTOMER_LOAN_EXPOSURE_SQL),
     "loan_decision_latency": (q.loan_decision_latency, q.LOAN_DECISION_LATENCY_SQL),
+    "loan_portfolio_by_day": (q.loan_portfolio_by_day, q.LOAN_PORTFOLIO_BY_DAY_SQL),
     "loan_reconciliation_job": (q.loan_reconciliation_job, q.LOAN_RECONCILIATION_SQL),
     "loan_batch_job": (q.loan_batch_job, q.FLATTEN_LOAN_EVENTS_SQL),
     "loan_incremental_job": (q.loan_incremental_job, q.LOAN_INCREMENTAL_SQL),
