@@ -1,4 +1,4 @@
-"""Loan event jobs: batch rebuild of the flat table, dashboard metrics, publishing events."""
+"""Loan event jobs: batch rebuild of the flat table, dashboard metrics, publishing and repairing events."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from lendflow.operators.loans import (
     flatten_loan_events,
     preview,
 )
+from lendflow.operators.repairs import REPAIRED, repair_loan_messages
 from lendflow.schemas import FLAT_LOAN_COLUMNS
 from lendflow.session import shared_dir
 from lendflow.sources.files import write_csv, write_parquet
@@ -101,3 +102,12 @@ def read_dashboard_metrics(spark: SparkSession, out: str) -> DataFrame:
 def publish_events(events: DataFrame, topic: Topic) -> None:
     """Publish decoded loan events to ``topic`` as JSON values; a rerun appends duplicates."""
     write_topic(encode_events(events), topic)
+
+
+def write_repaired_messages(records: DataFrame, out: str) -> DataFrame:
+    """Write repaired messages and those set aside to ``out``, a folder for each; returns the repaired ones."""
+    tried = repair_loan_messages(records)
+    tried.write.mode("overwrite").partitionBy("outcome").parquet(out)
+    # The schema is given because a run without faulty messages writes no file to infer it from.
+    written = records.sparkSession.read.schema(tried.schema).parquet(out)
+    return written.where(F.col("outcome") == REPAIRED).drop("outcome")

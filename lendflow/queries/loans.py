@@ -159,6 +159,11 @@ def loan_portfolio_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return portfolio.loan_portfolio_by_day(_records(spark, tables_dir))
 
 
+def repair_loan_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = scratch_dir(spark, "repaired_messages")
+    return jobs.write_repaired_messages(_records(spark, tables_dir), out).drop("value")
+
+
 def loan_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     out = scratch_dir(spark, "loan_batch")
