@@ -24,10 +24,44 @@ SYMBOLS = b"#*$%&|<>"
 #: Every byte that does not begin a UTF-8 character.
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 CLOSING = tuple(".!?:;…\"')]»”’。！？")
-BOILERPLATE = re.compile(
-    r"all rights reserved|licensed under|released under the|terms of (?:use|service)"
-    r"|privacy policy|accept (?:all )?cookies|enable javascript|subscribe to our newsletter",
-    re.IGNORECASE,
+#: Phrases of licence, privacy, cookie and newsletter notices: English, German, French, Spanish.
+BOILERPLATE = (
+    "all rights reserved",
+    "licensed under",
+    "released under the",
+    "terms of use",
+    "terms of service",
+    "privacy policy",
+    "accept cookies",
+    "accept all cookies",
+    "enable javascript",
+    "subscribe to our newsletter",
+    "alle rechte vorbehalten",
+    "lizenziert unter",
+    "nutzungsbedingungen",
+    "datenschutzerklärung",
+    "cookies akzeptieren",
+    "cookies zustimmen",
+    "javascript aktivieren",
+    "newsletter abonnieren",
+    "tous droits réservés",
+    "publié sous licence",
+    "conditions d'utilisation",
+    "conditions générales d'utilisation",
+    "politique de confidentialité",
+    "accepter les cookies",
+    "accepter tous les cookies",
+    "activer javascript",
+    "abonnez-vous à notre newsletter",
+    "todos los derechos reservados",
+    "publicado bajo licencia",
+    "condiciones de uso",
+    "términos de servicio",
+    "política de privacidad",
+    "aceptar las cookies",
+    "aceptar todas las cookies",
+    "habilitar javascript",
+    "suscríbete a nuestro boletín",
 )
 #: A boilerplate phrase condemns short lines only; long ones mention it in passing.
 BOILERPLATE_WORDS = 30
@@ -56,8 +90,10 @@ def line_fails(line: str, n_words: int) -> bool:
     """Whether a line with ``n_words`` words is navigation, boilerplate, shouting or noise."""
     if 5 * line.count("|") >= n_words:
         return True
-    if n_words <= BOILERPLATE_WORDS and BOILERPLATE.search(line):
-        return True
+    if n_words <= BOILERPLATE_WORDS:
+        lowered = line.lower().replace("’", "'")
+        if any(phrase in lowered for phrase in BOILERPLATE):
+            return True
     if n_words >= 4 and line.isupper():
         return True
     if not SYMBOL_ENDING.search(line):

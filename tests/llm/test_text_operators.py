@@ -182,3 +182,18 @@ def test_encoded_texts_keep_columns_with_clashing_names(spark):
     found = sentence_pieces.encode_documents(docs, path, chunk_chars=50, check="decodes").collect()
     assert sorted((row.text or "", row.text_key, row.chunk_no) for row in found) == sorted((t or "", *r) for t, *r in rows)
     assert all(row.decodes for row in found)
+
+
+def test_notices_are_boilerplate_in_every_language():
+    notices = [
+        "© 2020 Example. All rights reserved.",
+        "Bitte lesen Sie unsere Datenschutzerklärung.",
+        "En savoir plus : conditions d’utilisation.",
+        "Todos los derechos reservados.",
+    ]
+    for notice in notices:
+        text = f"A sentence that stays.\n{notice}\nAnother one that stays."
+        clean, removed, _ = quality_rules.clean_lines(text.encode())
+        assert (clean, removed) == ("A sentence that stays.\nAnother one that stays.", 1)
+        long = notice[:-1] + " and" * quality_rules.BOILERPLATE_WORDS + " so on."
+        assert quality_rules.clean_lines(long.encode())[1] == 0
