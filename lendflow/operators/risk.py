@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,10 @@ from lendflow.schemas import APPLICATION_COLUMNS
 BURST_GAP = dt.timedelta(hours=1)
 #: Peers of an application have a credit score at most this many points away.
 SCORE_REACH = 10
+#: Scores whose peers are counted together. Decided applications within reach of two bands are needed in both.
+SCORE_BAND = 100
+#: What the peers of an application depend on.
+PEER_KEYS = ["product_type", "credit_score", "requested_amount"]
 
 
 def _join_up(df: DataFrame, keys: list[str], start: str, end: str, gap: dt.timedelta, name: str) -> DataFrame:
@@ -54,57 +60,78 @@ def application_bursts(clean: DataFrame, gap: dt.timedelta = BURST_GAP) -> DataF
     )
 
 
+def _place(score: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """One number that orders by score, then by amount; a doubled amount, doubled again, has up to 33 bits."""
+    return score.astype("int64") * 2**34 + at
+
+
+def _peers_within(asked: pa.Table, decided: pa.Table) -> pa.Table:
+    """``asked`` scores and amounts with their peers among ``decided``, which has doubled amounts ``at``.
+
+    With the decided in order of score and amount, the peers of each score within reach stand side by
+    side, and are counted as the difference of two running totals.
+    """
+    asked = asked.select(PEER_KEYS).sort_by([(name, "ascending") for name in PEER_KEYS])
+    decided = decided.sort_by([("credit_score", "ascending"), ("at", "ascending")])
+    places = _place(decided["credit_score"].to_numpy(), decided["at"].to_numpy())
+    score, amount = asked["credit_score"].to_numpy(), asked["requested_amount"].to_numpy().astype("int64")
+    counts = {"peers": "decided", "approved_peers": "approved"}
+    totals = {name: np.append(0, np.cumsum(decided[count].to_numpy())) for name, count in counts.items()}
+    found = {name: np.zeros(len(score), "int64") for name in counts}
+    for reach in range(-SCORE_REACH, SCORE_REACH + 1):
+        start = np.searchsorted(places, _place(score + reach, amount), "left")
+        end = np.searchsorted(places, _place(score + reach, 4 * amount), "right")
+        for name, total in totals.items():
+            found[name] += total[end] - total[start]
+    for name, peers in found.items():
+        asked = asked.append_column(name, pa.array(peers))
+    return asked
+
+
 def manual_review_peers(clean: DataFrame) -> DataFrame:
     """For each application in manual review, how many comparable ones were decided, and how.
 
     Peers have the same product, a score at most ``SCORE_REACH`` points away and half to double
-    the amount. They are counted, not joined: per product and score, decided applications are
-    summed up in order of amount, and a range holds the difference of the sums at its two ends.
-    Work grows with the rows, not with the pairs of peers.
+    the amount. They are counted, not joined, for each product, band of scores and power of two of the
+    amount, and added up over the three powers that half to double an amount may lie in. Work grows with
+    the rows, not with the pairs of peers, and equal scores and amounts are counted beforehand.
     """
-    asked_keys = ["product_type", "credit_score", "requested_amount"]
-    amount = F.col("requested_amount").cast("long")
+    cell = ["product_type", "band", "power"]
+    amount, score = F.col("requested_amount").cast("long"), F.col("credit_score")
     reviewed = clean.where(F.col("decision_status") == "manual_review")
+    asked = (
+        reviewed.select(*PEER_KEYS)
+        .dropna()
+        .distinct()
+        .withColumns({"band": F.floor(score / SCORE_BAND), "power": F.length(F.bin(amount))})
+        .withColumn("power", F.explode(F.array(*(F.col("power") + more for more in range(3)))))
+    )
+    # Amounts are doubled, so that half an amount stays whole.
+    bands = F.sequence(*(F.floor((score + reach) / SCORE_BAND) for reach in (-SCORE_REACH, SCORE_REACH)))
     decided = (
         clean.where(F.col("decision_status").isin("approved", "rejected"))
-        .groupBy("product_type", F.col("credit_score").alias("score"), (2 * amount).alias("at"))
+        .dropna(subset=PEER_KEYS)
+        .groupBy("product_type", "credit_score", (2 * amount).alias("at"))
         .agg(
             F.count(F.lit(1)).alias("decided"),
             count_where(F.col("decision_status") == "approved").alias("approved"),
         )
+        .withColumns({"band": F.explode(bands), "power": F.length(F.bin("at"))})
     )
-    # Amounts are doubled, so that half an amount stays whole.
-    ends = F.array(
-        F.struct((4 * amount).alias("at"), F.lit(1).alias("sign")),
-        F.struct((amount - 1).alias("at"), F.lit(-1).alias("sign")),
-    )
-    scores = F.sequence(F.col("credit_score") - SCORE_REACH, F.col("credit_score") + SCORE_REACH)
-    asked = (
-        reviewed.select(*asked_keys)
-        .distinct()
-        .select("*", F.explode(scores).alias("score"), ends.alias("ends"))
-        .select(*asked_keys, "score", F.inline("ends"))
-    )
-    up_to = Window.partitionBy("product_type", "score").orderBy("at")
     counts = (
-        asked.unionByName(decided, allowMissingColumns=True)
-        .select(
-            *asked_keys,
-            "sign",
-            F.sum("decided").over(up_to).alias("decided"),
-            F.sum("approved").over(up_to).alias("approved"),
-        )
-        .where(F.col("sign").isNotNull())
-        .groupBy(*asked_keys)
-        .agg(
-            F.sum(F.col("sign") * F.col("decided")).alias("peers"),
-            F.sum(F.col("sign") * F.col("approved")).alias("approved_peers"),
+        asked.groupBy(*cell)
+        .cogroup(decided.groupBy(*cell))
+        .applyInArrow(
+            _peers_within,
+            "product_type string, credit_score int, requested_amount int, peers long, approved_peers long",
         )
+        .groupBy(*PEER_KEYS)
+        .agg(F.sum("peers").alias("peers"), F.sum("approved_peers").alias("approved_peers"))
     )
     peers, approved = (F.coalesce(c, F.lit(0)) for c in ("peers", "approved_peers"))
-    return reviewed.join(counts, asked_keys, "left").select(
+    return reviewed.join(counts, PEER_KEYS, "left").select(
         "application_id",
-        *asked_keys,
+        *PEER_KEYS,
         peers.alias("peers"),
         approved.alias("approved_peers"),
         F.when(peers > 0, approved / peers).alias("approval_share"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lendflow.operators import applications as app_ops
+from lendflow.operators import risk
 from lendflow.queries import applications, calls, loans
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -67,3 +68,24 @@ def test_rollup_reads_the_input_once(spark, data_root):
 def test_no_python_in_plans(spark, data_root, query):
     plan = _plan(query(spark, f"{data_root}/sf0.001"))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def _exploded_rows(node) -> int:
+    """Rows that the generators below ``node`` made in the last run."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _exploded_rows(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _exploded_rows(node.plan())
+    own = node.metrics().apply("numOutputRows").value() if kind == "GenerateExec" else 0
+    children = node.children()
+    return own + sum(_exploded_rows(children.apply(i)) for i in range(children.size()))
+
+
+def test_peers_take_a_few_rows_for_each_application(spark):
+    # Made-up applications, each with its own score and amount; every second one is in manual review.
+    rows = [(f"a{n}", "cash_loan", 600 + n, 1000 + n, ("manual_review", "approved")[n % 2]) for n in range(200)]
+    names = "application_id string, product_type string, credit_score int, requested_amount int, decision_status string"
+    peers = risk.manual_review_peers(spark.createDataFrame(rows, names))
+    assert {row.application_id: row.peers for row in peers.collect()}["a100"] == 10
+    assert 0 < _exploded_rows(peers._jdf.queryExecution().executedPlan()) <= 3 * len(rows)
